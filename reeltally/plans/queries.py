@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import duration_seconds, duration_supported
-from reeltally.operators import catalog, history, metrics, runs
+from reeltally.operators import catalog, forecast, history, metrics, runs
 from reeltally.operators.snapshots import dedupe_daily as _dedupe
 from reeltally.operators.snapshots import latest_snapshot_per_video as _latest
 from reeltally.plans import batches, views
@@ -113,6 +113,10 @@ def view_quantiles_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.view_quantiles_by_channel(latest_snapshot_per_video(spark, data_dir))
 
 
+def view_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    return forecast.view_growth_forecast(dedupe_daily(spark, data_dir))
+
+
 # Runs and marks ---------------------------------------------------------------
 
 

@@ -93,15 +93,18 @@ def _required(col: Column, what: str) -> Column:
     return F.coalesce(col, F.raise_error(F.lit(f"video item lacks required field {what}")).cast("string"))
 
 
-def parse_video_pages(video_pages: DataFrame) -> DataFrame:
+def parse_video_pages(video_pages: DataFrame, collapse_redeliveries: bool = True) -> DataFrame:
     """One typed row per item of every usable video-details page.
 
-    Redelivered pages (equal ``page_id``) count once.  Durations and counters are
-    converted; an item missing a required field fails the job.
+    Redelivered pages (equal ``page_id``) count once; copies are identical, so a
+    stream that only takes minima or folds may skip the collapse.  Durations and
+    counters are converted; an item missing a required field fails the job.
     """
     pages = valid_pages(
         video_pages.select("page_id", "run_id", "captured_at", "body"), "video_pages"
-    ).dropDuplicates(["page_id"])
+    )
+    if collapse_redeliveries:
+        pages = pages.dropDuplicates(["page_id"])
     items = pages.select(
         "page_id", "run_id", "captured_at",
         F.posexplode("items").alias("item_index", "item"),
