@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 # ISO-8601 durations the snapshot accepts: P, optional weeks, optional days, then
 # optionally T with hours, minutes and (possibly fractional) seconds.
 DURATION_PATTERN = (
-    r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:[.,]\d+)?S)?)?$"
+    r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$"
 )
 # Seconds per week, day, hour, minute and second, matching the pattern's groups.
 DURATION_WEIGHTS = (604800, 86400, 3600, 60, 1)

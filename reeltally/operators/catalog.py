@@ -82,22 +82,26 @@ def parse_playlists(listing: DataFrame) -> DataFrame:
 
 
 def parse_playlist_items(listing: DataFrame) -> DataFrame:
-    """One row per (playlist, video) at its first occurrence, numbered in listing order.
+    """One row per (playlist, video): position and publish time of its first listing.
 
-    A page fetched twice under two ids repeats the same locations, so it changes
-    nothing.  Numbering uses ``row_number_within`` because an uploads playlist of
-    a large channel can hold a large share of all videos.
+    Positions count every listed occurrence in (page_no, item_index) order, from
+    1, so a video listed twice keeps the position of its first listing and the
+    later listing still takes a place.  Numbering uses ``row_number_within``
+    with the listing page as the bucket, because an uploads playlist of a large
+    channel can hold a large share of all videos.
     """
-    first = (
-        listing.groupBy("playlist_id", "video_id")
-        .agg(F.min(F.struct("page_no", "item_index", "video_published_at")).alias("f"))
-        .select("playlist_id", "video_id", "f.*")
+    positioned = row_number_within(
+        listing, ["playlist_id"], [F.col("page_no"), F.col("item_index"), F.col("video_id")],
+        "pos", bucket=F.col("page_no"),
     )
-    numbered = row_number_within(
-        first, ["playlist_id"], [F.col("page_no"), F.col("item_index"), F.col("video_id")],
-        "item_pos",
+    return (
+        positioned.groupBy("playlist_id", "video_id")
+        .agg(F.min(F.struct("pos", "video_published_at")).alias("f"))
+        .select(
+            "playlist_id", "video_id", F.col("f.video_published_at").alias("video_published_at"),
+            F.col("f.pos").alias("item_pos"),
+        )
     )
-    return numbered.select("playlist_id", "video_id", "video_published_at", "item_pos")
 
 
 def playlist_memberships(playlists: DataFrame, items: DataFrame) -> DataFrame:

@@ -2,14 +2,18 @@
 
 ``row_number()`` over ``Window.partitionBy(group)`` sorts a whole group in one
 task, which fails when one channel or playlist holds a large share of all rows.
-``row_number_within`` spreads every group over many tasks instead:
-
-1. range-partition by (group, order) so a large group is split into contiguous
-   slices, and pin the slice ids with a reliable checkpoint;
-2. number rows within each (slice, group), which is balanced;
-3. count rows per (group, slice), a table no larger than groups plus slices,
-   and turn the counts into each slice's offset with a running sum;
-4. add the offset back with an equi-join on (group, slice).
+``row_number_within`` numbers rows through small buckets instead.  The caller
+names a bucket expression that is coarse but consistent with the ordering (a
+listing page, a minute of publish time), so that every row of an earlier bucket
+comes before every row of a later one:
+
+1. number rows within each (group, bucket), a small and balanced window;
+2. count rows per (group, bucket), a table far smaller than the input, and turn
+   the counts into each bucket's offset with a running sum;
+3. add the offset back with an equi-join on (group, bucket).
+
+Every step is deterministic, so a recomputed task after an executor loss gives
+the same numbers.
 """
 
 from __future__ import annotations
@@ -23,35 +27,31 @@ def row_number_within(
     group_cols: list[str],
     order: list[Column],
     name: str,
-    slices: int | None = None,
+    bucket: Column,
+    bucket_descending: bool = False,
 ) -> DataFrame:
     """Add ``name`` = 1-based row number of each row within its group under ``order``.
 
-    ``order`` must be a total order within a group (add a unique tie-breaker).
-    Group columns must not be NULL.
+    ``order`` must be a total order within a group, and ``bucket`` must not
+    decrease along it (or not increase, with ``bucket_descending``).  Group and
+    bucket values must not be NULL.
     """
-    spark = df.sparkSession
-    n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
-    group = [F.col(c) for c in group_cols]
-    tagged = (
-        df.repartitionByRange(n, *group, *order)
-        .withColumn("_slice", F.spark_partition_id())
-        .checkpoint(eager=True)
-    )
-    local = tagged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_slice", *group_cols).orderBy(*order))
+    b = df.withColumn("_bucket", bucket)
+    local = b.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))
     )
-    before = Window.partitionBy(*group_cols).orderBy("_slice").rowsBetween(
+    bucket_order = F.col("_bucket").desc() if bucket_descending else F.col("_bucket").asc()
+    before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(
         Window.unboundedPreceding, -1
     )
     offsets = (
-        tagged.groupBy(*group_cols, "_slice")
+        b.groupBy(*group_cols, "_bucket")
         .agg(F.count(F.lit(1)).alias("_n"))
         .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
         .drop("_n")
     )
     return (
-        local.join(offsets, [*group_cols, "_slice"])
+        local.join(offsets, [*group_cols, "_bucket"])
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
-        .drop("_slice", "_local", "_offset")
+        .drop("_bucket", "_local", "_offset")
     )

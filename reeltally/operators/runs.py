@@ -83,6 +83,7 @@ def run_summary(landing, quarantine: DataFrame, video_items: DataFrame) -> DataF
     )
     listing = (
         pages.where(F.col("source") != "video_pages")
+        .select("run_id", "page_id").distinct()
         .groupBy("run_id").agg(F.count(F.lit(1)).alias("listing_pages"))
     )
     bad = quarantine.groupBy("run_id").agg(F.count(F.lit(1)).alias("bad_pages"))

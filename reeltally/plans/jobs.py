@@ -46,14 +46,12 @@ def _merge(table: SnapshotTable, batch: DataFrame, folder: str, rule: str) -> in
 
     Returns the number of staged batch rows; 0 means the table was not written.
     """
-    staged = table.stage(one_row_per_key(batch), f"{folder}/batch")
-    n = staged.count()
+    staged, n = table.stage(one_row_per_key(batch), f"{folder}/batch")
     if n == 0:
         return 0
-    dates = batch_dates(staged)
-    stored = table.read_dates(dates)
+    stored = table.read_dates(batch_dates(staged))
     merged = upsert(stored, staged) if rule == "upsert" else fold_newest(stored, staged)
-    table.replace_dates(table.stage(merged, f"{folder}/merged"))
+    table.replace_dates(table.stage(merged, f"{folder}/merged")[0])
     return n
 
 
@@ -87,10 +85,14 @@ def refresh_recent(landing: Landing, table_path: str, staging_root: str, run: Ru
     return table.read()
 
 
-def compact(table: SnapshotTable, folder: str) -> None:
-    """Stage the de-duplicated table, then replace every date from the staged copy."""
-    staged = table.stage(dedupe_daily(table.read()), f"{folder}/compacted")
+def compact(table: SnapshotTable, folder: str) -> int:
+    """Stage the de-duplicated table, then replace every date from the staged copy.
+
+    Returns the number of rows the table holds afterwards.
+    """
+    staged, n = table.stage(dedupe_daily(table.read()), f"{folder}/compacted")
     table.replace_dates(staged)
+    return n
 
 
 def backfill_missing(landing: Landing, table_path: str, staging_root: str, run: Run | None = None) -> DataFrame:
@@ -98,14 +100,13 @@ def backfill_missing(landing: Landing, table_path: str, staging_root: str, run:
     table = SnapshotTable(landing.spark, table_path)
     folder = _run_folder(staging_root, "backfill", run)
     batch = batches.backfill_batch(landing, table.read(), run)
-    staged = table.stage(one_row_per_key(batch), f"{folder}/batch")
-    n = staged.count()
+    staged, n = table.stage(one_row_per_key(batch), f"{folder}/batch")
     if n == 0:
         log.info("backfill run %s: nothing missing", run.run_id)
         return table.read()
-    compact(table, folder)
+    kept = compact(table, folder)
     table.append(staged)
-    log.info("backfill run %s: %d rows appended, table now %d rows", run.run_id, n, table.count())
+    log.info("backfill run %s: %d rows appended, table now %d rows", run.run_id, n, kept + n)
     return table.read()
 
 

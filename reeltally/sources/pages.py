@@ -167,17 +167,25 @@ def parse_playlist_listing(playlist_pages: DataFrame) -> DataFrame:
 
 
 def parse_playlist_item_listing(playlist_item_pages: DataFrame) -> DataFrame:
-    """Every (playlist, video) listing with its location; duplicates kept."""
-    pages = valid_pages(
-        playlist_item_pages.select("page_id", "run_id", "playlist_id", "page_no", "body"),
-        "playlist_item_pages",
+    """Every listed (playlist, video) occurrence with its (page_no, item_index).
+
+    A page fetched twice (same playlist, page number and body) counts once; the
+    pages are collapsed on a SHA-256 of the body after parsing, so the shuffle
+    carries the parsed ids rather than whole bodies.
+    """
+    pages = playlist_item_pages.select(
+        "playlist_id", "page_no", "body", F.sha2("body", 256).alias("body_sha")
     )
-    return pages.select(
-        "playlist_id", "page_no", F.posexplode("items").alias("item_index", "item")
+    listed = valid_pages(pages, "playlist_item_pages").select(
+        "playlist_id", "page_no", "body_sha",
+        F.col("items.contentDetails").alias("details"),
+    ).dropDuplicates(["playlist_id", "page_no", "body_sha"])
+    return listed.select(
+        "playlist_id", "page_no", F.posexplode("details").alias("item_index", "d")
     ).select(
         "playlist_id", "page_no", F.col("item_index").cast("int").alias("item_index"),
-        F.col("item.contentDetails.videoId").alias("video_id"),
-        parse_instant(F.col("item.contentDetails.videoPublishedAt"), "videoPublishedAt").alias("video_published_at"),
+        F.col("d.videoId").alias("video_id"),
+        parse_instant(F.col("d.videoPublishedAt"), "videoPublishedAt").alias("video_published_at"),
     ).where(F.col("video_id").isNotNull())
 
 
