@@ -104,14 +104,31 @@ def parse_playlist_items(listing: DataFrame) -> DataFrame:
     )
 
 
-def playlist_memberships(playlists: DataFrame, items: DataFrame) -> DataFrame:
-    """Each channel playlist paired with every video it lists (uploads playlists excluded)."""
-    return playlists.join(items, "playlist_id").select(
-        "channel_id", "playlist_id", "playlist_name", "playlist_pos",
-        "video_id", "video_published_at", "item_pos",
+def first_listings(listing: DataFrame) -> DataFrame:
+    """One row per (playlist, video) with the publish time of its first listing.
+
+    The same rows as ``parse_playlist_items`` without positions: one partial
+    aggregate, for callers that only need membership.
+    """
+    return (
+        listing.groupBy("playlist_id", "video_id")
+        .agg(F.min(F.struct("page_no", "item_index", "video_published_at")).alias("f"))
+        .select("playlist_id", "video_id", F.col("f.video_published_at").alias("video_published_at"))
     )
 
 
+def playlist_memberships(playlists: DataFrame, items: DataFrame) -> DataFrame:
+    """Each channel playlist paired with every video it lists (uploads playlists excluded).
+
+    ``item_pos`` is carried when ``items`` has it.
+    """
+    cols = ["channel_id", "playlist_id", "playlist_name", "playlist_pos", "video_id",
+            "video_published_at"]
+    if "item_pos" in items.columns:
+        cols.append("item_pos")
+    return playlists.join(items, "playlist_id").select(*cols)
+
+
 def first_playlist(memberships: DataFrame) -> DataFrame:
     """Per (channel, video), the channel's own playlist with the smallest position."""
     return (
@@ -146,9 +163,10 @@ def uploads_playlists(tracked: DataFrame, channels: DataFrame) -> DataFrame:
 def parse_uploads(tracked: DataFrame, channels: DataFrame, items: DataFrame) -> DataFrame:
     """Every video listed in each tracked channel's uploads playlist, no date limit."""
     ups = uploads_playlists(tracked, channels)
-    return ups.join(items, ups.uploads_playlist_id == items.playlist_id).select(
-        "channel_id", "video_id", "video_published_at", "item_pos"
-    )
+    cols = ["channel_id", "video_id", "video_published_at"]
+    if "item_pos" in items.columns:
+        cols.append("item_pos")
+    return ups.join(items, ups.uploads_playlist_id == items.playlist_id).select(*cols)
 
 
 def missing_videos(uploads: DataFrame, snapshots: DataFrame) -> DataFrame:

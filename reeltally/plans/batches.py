@@ -35,39 +35,48 @@ def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
     )
 
 
-def marks(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
-    return history.channel_marks(views.tracked(landing), snapshots, run.as_of)
+def marks(landing: Landing, snapshots: DataFrame, run: Run,
+          tracked: DataFrame | None = None) -> DataFrame:
+    tracked = views.tracked(landing) if tracked is None else tracked
+    return history.channel_marks(tracked, snapshots, run.as_of)
 
 
-def new_videos(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
-    """Search hits of the run for tracked channels published at or after the mark."""
-    m = marks(landing, snapshots, run)
+def _found(landing: Landing, run: Run, m: DataFrame, items: DataFrame) -> DataFrame:
+    """Run search hits of tracked channels whose item is published at or after the mark."""
     hits = views.search_hits(landing).where(F.col("run_id") == run.run_id)
-    items = views.run_video_items(landing, run.run_id).select("video_id", "published_at")
     return (
-        hits.join(m.select("channel_id", "mark"), "channel_id")
+        hits.select("channel_id", "video_id")
+        .join(m.select("channel_id", "mark"), "channel_id")
         .join(items, "video_id")
         .where(F.col("published_at") >= F.col("mark"))
-        .select(
-            "channel_id", "video_id", "published_at",
-            (F.col("published_at") > F.col("mark")).alias("strictly_after"),
-        )
     )
 
 
-def ingest_playlist_map(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
-    m = marks(landing, snapshots, run)
-    return catalog.playlist_map_since(views.memberships(landing), m)
+def new_videos(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
+    """Search hits of the run for tracked channels published at or after the mark."""
+    items = views.run_video_items(landing, run.run_id).select("video_id", "published_at")
+    return _found(landing, run, marks(landing, snapshots, run), items).select(
+        "channel_id", "video_id", "published_at",
+        (F.col("published_at") > F.col("mark")).alias("strictly_after"),
+    )
+
+
+def ingest_playlist_map(landing: Landing, snapshots: DataFrame, run: Run,
+                        m: DataFrame | None = None) -> DataFrame:
+    """First own playlist among memberships published at or after the channel's mark."""
+    m = marks(landing, snapshots, run) if m is None else m
+    members = views.memberships(landing, views.playlist_items(landing, positions=False))
+    return catalog.playlist_map_since(members, m)
 
 
 def ingest_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
     """One row per new video of a tracked channel, with ingest's playlist attribution."""
-    found = new_videos(landing, snapshots, run).select("channel_id", "video_id")
+    m = marks(landing, snapshots, run)
     items = views.run_video_items(landing, run.run_id).drop("channel_id", "channel_name")
+    found = _found(landing, run, m, items).drop("mark")
     names = catalog.channel_titles_of_run(views.channels(landing), run.run_id)
-    pl = ingest_playlist_map(landing, snapshots, run)
-    rows = found.join(items, "video_id")
-    rows = _named(rows, names).join(pl, ["channel_id", "video_id"], "left")
+    pl = ingest_playlist_map(landing, snapshots, run, m)
+    rows = _named(found, names).join(pl, ["channel_id", "video_id"], "left")
     return snapshot_rows(rows)
 
 
@@ -83,12 +92,13 @@ def refresh_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame
 
 
 def missing_videos(landing: Landing, snapshots: DataFrame, items: DataFrame | None = None) -> DataFrame:
+    items = views.playlist_items(landing, positions=False) if items is None else items
     return catalog.missing_videos(views.uploads(landing, items), snapshots)
 
 
 def backfill_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
     """One row per upload of a tracked channel that has no snapshot on any date."""
-    items = views.playlist_items(landing)
+    items = views.playlist_items(landing, positions=False)
     missing = missing_videos(landing, snapshots, items).select("channel_id", "video_id")
     details = views.run_video_items(landing, run.run_id).drop("channel_id", "channel_name")
     names = catalog.channel_titles_of_run(views.channels(landing), run.run_id)
@@ -101,15 +111,16 @@ def backfill_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFram
 def ingest_channel_summary(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
     """Per tracked channel: playlists, mapped videos, search hits, new videos, history flag."""
     m = marks(landing, snapshots, run)
+    items = views.run_video_items(landing, run.run_id).select("video_id", "published_at")
 
     def per_channel(df: DataFrame, name: str) -> DataFrame:
         return df.groupBy("channel_id").agg(F.count(F.lit(1)).alias(name))
 
     parts = [
         per_channel(views.playlists(landing), "playlists"),
-        per_channel(ingest_playlist_map(landing, snapshots, run), "mapped_videos"),
+        per_channel(ingest_playlist_map(landing, snapshots, run, m), "mapped_videos"),
         per_channel(views.search_hits(landing).where(F.col("run_id") == run.run_id), "search_hits"),
-        per_channel(new_videos(landing, snapshots, run), "new_videos"),
+        per_channel(_found(landing, run, m, items), "new_videos"),
     ]
     out = m.select("channel_id", "from_history")
     for part in parts:
@@ -124,7 +135,7 @@ def ingest_channel_summary(landing: Landing, snapshots: DataFrame, run: Run) ->
 
 def backfill_coverage(landing: Landing, snapshots: DataFrame) -> DataFrame:
     """Per tracked channel: uploads listed, already stored and missing."""
-    ups = views.uploads(landing)
+    ups = views.uploads(landing, views.playlist_items(landing, positions=False))
     known = snapshots.select("video_id").distinct().withColumn("_stored", F.lit(1))
     per = (
         ups.join(known, "video_id", "left")

@@ -245,7 +245,9 @@ def playlist_memberships(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def first_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
-    return catalog.first_playlist(views.memberships(_landing(spark, data_dir)))
+    landing = _landing(spark, data_dir)
+    members = views.memberships(landing, views.playlist_items(landing, positions=False))
+    return catalog.first_playlist(members)
 
 
 def uploads_head(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -295,12 +297,14 @@ def late_published_missed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def foreign_playlist_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _landing(spark, data_dir)
-    return catalog.foreign_playlist_videos(views.memberships(landing), _latest(landing.snapshots()))
+    members = views.memberships(landing, views.playlist_items(landing, positions=False))
+    return catalog.foreign_playlist_videos(members, _latest(landing.snapshots()))
 
 
 def unattributed_listed_videos(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _landing(spark, data_dir)
-    first = catalog.first_playlist(views.memberships(landing))
+    members = views.memberships(landing, views.playlist_items(landing, positions=False))
+    first = catalog.first_playlist(members)
     return catalog.unattributed_listed_videos(_latest(landing.snapshots()), first)
 
 

@@ -23,10 +23,12 @@ def playlists(landing: Landing) -> DataFrame:
     return catalog.parse_playlists(pages.parse_playlist_listing(landing.playlist_pages))
 
 
-def playlist_items(landing: Landing) -> DataFrame:
-    return catalog.parse_playlist_items(
-        pages.parse_playlist_item_listing(landing.playlist_item_pages)
-    )
+def playlist_items(landing: Landing, positions: bool = True) -> DataFrame:
+    """Listed (playlist, video) pairs; ``positions=False`` skips the numbering."""
+    listing = pages.parse_playlist_item_listing(landing.playlist_item_pages)
+    if positions:
+        return catalog.parse_playlist_items(listing)
+    return catalog.first_listings(listing)
 
 
 def memberships(landing: Landing, items: DataFrame | None = None) -> DataFrame:
@@ -64,6 +66,8 @@ def directory(landing: Landing) -> DataFrame:
     return catalog.channel_directory(channels(landing))
 
 
-def uploads(landing: Landing, items: DataFrame | None = None) -> DataFrame:
+def uploads(landing: Landing, items: DataFrame | None = None,
+            tracked_channels: DataFrame | None = None) -> DataFrame:
     items = playlist_items(landing) if items is None else items
-    return catalog.parse_uploads(tracked(landing), channels(landing), items)
+    tracked_channels = tracked(landing) if tracked_channels is None else tracked_channels
+    return catalog.parse_uploads(tracked_channels, channels(landing), items)
