@@ -208,3 +208,47 @@ def view_quantiles_by_channel(latest: DataFrame, accuracy: int = 10000) -> DataF
             F.col("_q")[2].cast("long").alias("p99"),
         )
     )
+
+
+def channel_weekly_growth(gains: DataFrame) -> DataFrame:
+    """Per channel and week (Monday start): videos captured and views gained that week.
+
+    A gain belongs to the week of the capture that observed it; first captures
+    carry no gain.
+    """
+    return (
+        gains.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("data_capture_date").cast("timestamp"))))
+        .groupBy("channel_id", "week_start")
+        .agg(
+            F.count_distinct("video_id").alias("videos"),
+            F.coalesce(F.sum("view_gain"), F.lit(0)).cast("long").alias("views_gained"),
+        )
+    )
+
+
+def playlist_attribution_drift(daily: DataFrame) -> DataFrame:
+    """Captures whose playlist differs from the video's previous capture (NULL-aware)."""
+    w = Window.partitionBy("video_id").orderBy("data_capture_timestamp_utc", "data_capture_date")
+    prev = F.lag("playlist_id").over(w)
+    first = F.row_number().over(w) == 1
+    return (
+        daily.select(
+            "video_id", "data_capture_date", "playlist_id",
+            prev.alias("old_playlist_id"), first.alias("_first"),
+        )
+        .where(~F.col("_first") & ~F.col("playlist_id").eqNullSafe(F.col("old_playlist_id")))
+        .select(
+            "video_id", F.col("data_capture_date").alias("changed_on"), "old_playlist_id",
+            F.col("playlist_id").alias("new_playlist_id"),
+        )
+    )
+
+
+def stale_videos(recent_latest: DataFrame, as_of) -> DataFrame:
+    """Videos due for refresh whose latest capture is older than the refresh day."""
+    run_day = F.to_date(as_of)
+    return recent_latest.where(F.col("data_capture_date") < run_day).select(
+        "video_id", "channel_id", "published_at",
+        F.col("data_capture_date").alias("last_capture_date"),
+        F.datediff(run_day, F.col("data_capture_date")).alias("days_stale"),
+    )

@@ -113,6 +113,22 @@ def view_quantiles_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.view_quantiles_by_channel(latest_snapshot_per_video(spark, data_dir))
 
 
+def channel_weekly_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.channel_weekly_growth(metrics.daily_view_gain(dedupe_daily(spark, data_dir)))
+
+
+def playlist_attribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.playlist_attribution_drift(dedupe_daily(spark, data_dir))
+
+
+def stale_videos(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh candidates of the latest refresh run not captured on or after its day."""
+    landing = _landing(spark, data_dir)
+    run = runs.require_run(landing.fetch_runs, "refresh")
+    recent = history.published_within(landing.snapshots(), run.as_of)
+    return metrics.stale_videos(_latest(recent), run.as_of)
+
+
 def view_growth_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.view_growth_forecast(dedupe_daily(spark, data_dir))
 

@@ -1,5 +1,7 @@
 """Each query with reference SQL returns the same rows as that SQL."""
 
+import os
+
 import pytest
 
 from reeltally.plans import queries
@@ -17,3 +19,11 @@ def test_matches_reference_sql(spark, sf001, name):
 def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     expected = duckdb_result(REFERENCE_SQL[name], odd_dir)
     assert_same_rows(getattr(queries, name)(spark, odd_dir), expected)
+
+
+@pytest.mark.parametrize("name", ["quarantine_bad_pages", "parse_video_pages", "unreturned_ids"])
+def test_page_queries_on_larger_tables(spark, data_root, name):
+    """The larger tables hold truncated, error and item-less pages."""
+    sf01 = os.path.join(data_root, "sf0.1")
+    expected = duckdb_result(REFERENCE_SQL[name], sf01)
+    assert_same_rows(getattr(queries, name)(spark, sf01), expected)
