@@ -30,15 +30,22 @@ from reeltally.operators.runs import Run, require_run
 from reeltally.operators.snapshots import dedupe_daily, latest_snapshot_per_video
 from reeltally.plans import batches, views
 from reeltally.plans.table import SnapshotTable, batch_dates
+from reeltally.session import checkpoint_root
 from reeltally.sources import pages
 from reeltally.sources.tables import Landing
 
 log = logging.getLogger(__name__)
 
 
-def _run_folder(staging_root: str, job: str, run: Run | None) -> str:
+def _run_folder(spark, staging_root: str | None, job: str, run: Run | None) -> str:
+    """A fresh folder for one run's staged rows, under the shared staging root.
+
+    Without an explicit root, staging goes under the session's
+    ``spark.checkpoint.dir``, which a cluster points at shared storage.
+    """
+    root = staging_root or f"{checkpoint_root(spark)}/staging"
     run_part = run.run_id if run is not None else "all"
-    return f"{staging_root.rstrip('/')}/{job}-{run_part}-{uuid.uuid4().hex[:12]}"
+    return f"{root.rstrip('/')}/{job}-{run_part}-{uuid.uuid4().hex[:12]}"
 
 
 def _merge(table: SnapshotTable, batch: DataFrame, folder: str, rule: str) -> int:
@@ -66,21 +73,25 @@ def check_channel_pages(landing: Landing, run: Run) -> None:
         )
 
 
-def ingest_daily(landing: Landing, table_path: str, staging_root: str, run: Run | None = None) -> DataFrame:
+def ingest_daily(
+    landing: Landing, table_path: str, staging_root: str | None = None, run: Run | None = None
+) -> DataFrame:
     run = run or require_run(landing.fetch_runs, "ingest")
     table = SnapshotTable(landing.spark, table_path)
     check_channel_pages(landing, run)
     batch = batches.ingest_batch(landing, table.read(), run)
-    n = _merge(table, batch, _run_folder(staging_root, "ingest", run), "upsert")
+    n = _merge(table, batch, _run_folder(landing.spark, staging_root, "ingest", run), "upsert")
     log.info("ingest run %s: %d rows merged", run.run_id, n)
     return table.read()
 
 
-def refresh_recent(landing: Landing, table_path: str, staging_root: str, run: Run | None = None) -> DataFrame:
+def refresh_recent(
+    landing: Landing, table_path: str, staging_root: str | None = None, run: Run | None = None
+) -> DataFrame:
     run = run or require_run(landing.fetch_runs, "refresh")
     table = SnapshotTable(landing.spark, table_path)
     batch = batches.refresh_batch(landing, table.read(), run)
-    n = _merge(table, batch, _run_folder(staging_root, "refresh", run), "upsert")
+    n = _merge(table, batch, _run_folder(landing.spark, staging_root, "refresh", run), "upsert")
     log.info("refresh run %s: %d rows merged", run.run_id, n)
     return table.read()
 
@@ -95,10 +106,12 @@ def compact(table: SnapshotTable, folder: str) -> int:
     return n
 
 
-def backfill_missing(landing: Landing, table_path: str, staging_root: str, run: Run | None = None) -> DataFrame:
+def backfill_missing(
+    landing: Landing, table_path: str, staging_root: str | None = None, run: Run | None = None
+) -> DataFrame:
     run = run or require_run(landing.fetch_runs, "backfill")
     table = SnapshotTable(landing.spark, table_path)
-    folder = _run_folder(staging_root, "backfill", run)
+    folder = _run_folder(landing.spark, staging_root, "backfill", run)
     batch = batches.backfill_batch(landing, table.read(), run)
     staged, n = table.stage(one_row_per_key(batch), f"{folder}/batch")
     if n == 0:
@@ -110,16 +123,21 @@ def backfill_missing(landing: Landing, table_path: str, staging_root: str, run:
     return table.read()
 
 
-def compact_snapshots(spark, table_path: str, staging_root: str) -> DataFrame:
+def compact_snapshots(spark, table_path: str, staging_root: str | None = None) -> DataFrame:
     table = SnapshotTable(spark, table_path)
-    compact(table, _run_folder(staging_root, "compact", None))
+    compact(table, _run_folder(spark, staging_root, "compact", None))
     return table.read()
 
 
-def landed_page_rows(video_pages: DataFrame, stored: DataFrame) -> DataFrame:
-    """Snapshot rows from video pages; playlists from each video's latest stored row."""
-    items = pages.parse_video_pages(video_pages)
-    playlists = latest_snapshot_per_video(stored).select("video_id", "playlist_id", "playlist_name")
+def landed_page_rows(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """Snapshot rows from parsed video items; playlists from each video's latest stored row.
+
+    Only the stored rows of the items' videos (a semi-join) are ranked, so the
+    lookup shuffles rows of the batch's videos, not the whole table.
+    """
+    ids = items.select("video_id").distinct()
+    history = stored.join(ids, "video_id", "left_semi")
+    playlists = latest_snapshot_per_video(history).select("video_id", "playlist_id", "playlist_name")
     return batches.snapshot_rows(items.join(playlists, "video_id", "left"))
 
 
@@ -129,17 +147,18 @@ def quarantine_video_pages(video_pages: DataFrame, path: str) -> None:
     bad.write.mode("overwrite").parquet(path)
 
 
-def merge_landed_pages(landing: Landing, table_path: str, staging_root: str, quarantine_path: str) -> DataFrame:
+def merge_landed_pages(landing: Landing, table_path: str, staging_root: str | None,
+                       quarantine_path: str) -> DataFrame:
     table = SnapshotTable(landing.spark, table_path)
-    folder = _run_folder(staging_root, "landed", None)
+    folder = _run_folder(landing.spark, staging_root, "landed", None)
     quarantine_video_pages(landing.video_pages, quarantine_path)
-    rows = landed_page_rows(landing.video_pages, table.read())
+    rows = landed_page_rows(pages.parse_video_pages(landing.video_pages), table.read())
     n = _merge(table, rows, folder, "fold")
     log.info("landed pages: %d keys folded", n)
     return table.read()
 
 
-def daily_cycle(landing: Landing, table_path: str, staging_root: str) -> DataFrame:
+def daily_cycle(landing: Landing, table_path: str, staging_root: str | None = None) -> DataFrame:
     """Ingest, then refresh, then backfill; each reads the table the previous one wrote."""
     ingest_daily(landing, table_path, staging_root)
     refresh_recent(landing, table_path, staging_root)
