@@ -15,6 +15,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    # A union of hash-partitioned inputs may otherwise claim a partitioning that
+    # adaptive coalescing breaks under a later sort-merge join.
+    "spark.sql.unionOutputPartitioning": "false",
     "spark.ui.enabled": "false",
 }
 
