@@ -6,7 +6,7 @@ WITH pages AS (
 ), texts AS (
     SELECT DISTINCT json_extract_string(body, '$.items[' || i || '].contentDetails.duration') AS duration_text
     FROM pages, LATERAL (SELECT unnest(range(CAST(json_array_length(body, '$.items') AS BIGINT))) AS i)
-), judged AS (
+), classified AS (
     SELECT duration_text,
            regexp_full_match(duration_text, '^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$')
              AND regexp_matches(duration_text, '\d') AND NOT ends_with(duration_text, 'T') AS supported
@@ -20,4 +20,4 @@ SELECT duration_text, supported,
          + coalesce(TRY_CAST(regexp_extract(duration_text, '^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$', 4) AS BIGINT), 0) * 60
          + coalesce(TRY_CAST(regexp_extract(duration_text, '^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$', 5) AS BIGINT), 0)
        END AS seconds
-FROM judged
+FROM classified

@@ -5,7 +5,7 @@ WITH landed AS (
     UNION ALL SELECT 'playlist_pages', page_id, run_id, fetched_at, body FROM playlist_pages
     UNION ALL SELECT 'search_pages', page_id, run_id, fetched_at, body FROM search_pages
     UNION ALL SELECT 'channel_pages', page_id, run_id, fetched_at, body FROM channel_pages
-), judged AS (
+), classified AS (
     SELECT DISTINCT source, page_id, run_id, landed_at,
            CASE WHEN NOT json_valid(body) THEN 'malformed'
                 WHEN json_type(body) = 'OBJECT' AND list_contains(json_keys(body), 'error') THEN 'error'
@@ -13,5 +13,5 @@ WITH landed AS (
            END AS reason
     FROM landed
 )
-SELECT source, page_id, run_id, landed_at, reason FROM judged
+SELECT source, page_id, run_id, landed_at, reason FROM classified
 WHERE reason IS NOT NULL AND NOT (source = 'channel_pages' AND reason = 'no_items')
