@@ -76,11 +76,6 @@ def parse_instant(text, what: str = "timestamp") -> Column:
     ).otherwise(F.raise_error(bad).cast("timestamp"))
 
 
-def try_parse_instant(text) -> Column:
-    """Like ``parse_instant`` but malformed text becomes NULL."""
-    return _col(text).try_cast("timestamp")
-
-
 def format_instant(ts) -> Column:
     """Instant as whole-second UTC text, e.g. ``2024-06-30T01:00:04Z``."""
     return F.date_format(_col(ts), "yyyy-MM-dd'T'HH:mm:ss'Z'")

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings for a cluster session: adaptive execution with skew-join splitting,
@@ -51,8 +49,3 @@ def checkpoint_root(spark: SparkSession) -> str:
             "spark.checkpoint.dir is not set; jobs need a shared folder for staging"
         )
     return root.rstrip("/")
-
-
-def new_run_folder(spark: SparkSession, label: str) -> str:
-    """A fresh folder under the checkpoint root for one run's staged data."""
-    return f"{checkpoint_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"

@@ -108,13 +108,6 @@ def read_snapshot_table(spark: SparkSession, table_path: str) -> DataFrame:
     return df.select(*schemas.SNAPSHOT_COLUMNS)
 
 
-def table_exists(spark: SparkSession, table_path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(table_path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
-
-
 def snapshot_columns(df: DataFrame) -> DataFrame:
     """Project to the snapshot row in its column order and types."""
     return df.select(
