@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.pages import PAGE_SOURCES
+from reeltally.sources.pages import PAGE_SOURCES, valid_pages
 
 
 @dataclass(frozen=True)
@@ -99,3 +99,31 @@ def run_summary(landing, quarantine: DataFrame, video_items: DataFrame) -> DataF
         "run_id", "job", "started_at", "status",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts],
     )
+
+
+def refresh_coverage(fetch_runs: DataFrame, video_pages: DataFrame, video_items: DataFrame) -> DataFrame:
+    """Per refresh run: ids requested by usable pages, returned, not returned, zero-view items.
+
+    A falling share of returned ids points at deleted videos or quota trouble; zero
+    views on a returned item usually means a hidden counter.
+    """
+    usable = valid_pages(video_pages.select("page_id", "run_id", "requested_ids", "body"), "video_pages")
+    requested = usable.select("run_id", F.explode("requested_ids").alias("video_id")).distinct()
+    returned = video_items.select("run_id", "video_id", "view_count")
+    per_video = requested.join(
+        returned.groupBy("run_id", "video_id").agg(F.max("view_count").alias("views")),
+        ["run_id", "video_id"], "left",
+    )
+    counts = per_video.groupBy("run_id").agg(
+        F.count(F.lit(1)).alias("requested"),
+        F.count("views").alias("returned"),
+        F.count(F.when(F.col("views") == 0, 1)).alias("returned_zero_views"),
+    )
+    runs = fetch_runs.where(F.col("job") == "refresh").select("run_id", "started_at", "status")
+    return runs.join(counts, "run_id", "left").select(
+        "run_id", "started_at", "status",
+        F.coalesce("requested", F.lit(0)).cast("long").alias("requested"),
+        F.coalesce("returned", F.lit(0)).cast("long").alias("returned"),
+        (F.coalesce("requested", F.lit(0)) - F.coalesce("returned", F.lit(0))).cast("long").alias("not_returned"),
+        F.coalesce("returned_zero_views", F.lit(0)).cast("long").alias("returned_zero_views"),
+    )

@@ -187,6 +187,11 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refresh_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = _landing(spark, data_dir)
+    return runs.refresh_coverage(landing.fetch_runs, landing.video_pages, views.video_items(landing))
+
+
 # Landed pages -------------------------------------------------------------------
 
 
