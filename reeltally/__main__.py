@@ -64,7 +64,7 @@ def main(argv: list[str] | None = None) -> None:
     else:
         if args.name not in QUERIES:
             parser.error(f"unknown query {args.name!r}; choose from {sorted(QUERIES)}")
-        QUERIES[args.name](spark, args.landing).write.mode("overwrite").parquet(args.out)
+        QUERIES[args.name](spark, args.landing).write.mode("errorifexists").parquet(args.out)
     spark.stop()
 
 

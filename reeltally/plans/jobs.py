@@ -142,9 +142,13 @@ def landed_page_rows(items: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def quarantine_video_pages(video_pages: DataFrame, path: str) -> None:
-    """Keep unusable pages apart from the parsed tables."""
+    """Keep unusable pages apart from the parsed tables, in a fresh folder under ``path``.
+
+    Reruns add folders rather than replacing any; readers collapse repeats by
+    (source, page_id).
+    """
     bad = pages.quarantined_pages(video_pages, "video_pages")
-    bad.write.mode("overwrite").parquet(path)
+    bad.write.mode("errorifexists").parquet(f"{path.rstrip('/')}/run-{uuid.uuid4().hex[:12]}")
 
 
 def merge_landed_pages(landing: Landing, table_path: str, staging_root: str | None,
