@@ -21,7 +21,7 @@ def test_matches_reference_sql_on_odd_tables(spark, odd_dir, name):
     assert_same_rows(getattr(queries, name)(spark, odd_dir), expected)
 
 
-@pytest.mark.parametrize("name", ["quarantine_bad_pages", "parse_video_pages", "unreturned_ids"])
+@pytest.mark.parametrize("name", ["quarantine_bad_pages", "parse_video_pages", "unreturned_ids", "run_summary"])
 def test_page_queries_on_larger_tables(spark, data_root, name):
     """The larger tables hold truncated, error and item-less pages."""
     sf01 = os.path.join(data_root, "sf0.1")
