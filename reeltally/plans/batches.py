@@ -37,6 +37,7 @@ def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
 
 def marks(landing: Landing, snapshots: DataFrame, run: Run,
           tracked: DataFrame | None = None) -> DataFrame:
+    """Per tracked channel, its high-water mark at the run's clock."""
     tracked = views.tracked(landing) if tracked is None else tracked
     return history.channel_marks(tracked, snapshots, run.as_of)
 
