@@ -23,6 +23,7 @@ import logging
 import uuid
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from reeltally.operators import catalog
 from reeltally.operators.merge import fold_newest, one_row_per_key, upsert
@@ -129,15 +130,33 @@ def compact_snapshots(spark, table_path: str, staging_root: str | None = None) -
     return table.read()
 
 
-def landed_page_rows(items: DataFrame, stored: DataFrame) -> DataFrame:
-    """Snapshot rows from parsed video items; playlists from each video's latest stored row.
+def latest_playlists(stored: DataFrame, ids: DataFrame) -> DataFrame:
+    """Playlist of the latest stored row of each video in ``ids``.
 
-    Only the stored rows of the items' videos (a semi-join) are ranked, so the
-    lookup shuffles rows of the batch's videos, not the whole table.
+    Two passes keep the table scan narrow: first the newest capture time per
+    video from three columns only, and the capture dates holding rows with that
+    time (bounded by the calendar); then full rows from just those date
+    partitions, where the usual tie rule picks the latest row.
     """
-    ids = items.select("video_id").distinct()
-    history = stored.join(ids, "video_id", "left_semi")
-    playlists = latest_snapshot_per_video(history).select("video_id", "playlist_id", "playlist_name")
+    keyed = stored.select("video_id", "data_capture_timestamp_utc", "data_capture_date").join(
+        ids, "video_id", "left_semi"
+    )
+    newest = keyed.groupBy("video_id").agg(
+        F.max("data_capture_timestamp_utc").alias("data_capture_timestamp_utc")
+    )
+    at_newest = keyed.join(newest, ["video_id", "data_capture_timestamp_utc"], "left_semi")
+    dates = batch_dates(at_newest)
+    if not dates:
+        return stored.select("video_id", "playlist_id", "playlist_name").limit(0)
+    rows = stored.where(F.col("data_capture_date").isin(dates)).join(
+        newest, ["video_id", "data_capture_timestamp_utc"], "left_semi"
+    )
+    return latest_snapshot_per_video(rows).select("video_id", "playlist_id", "playlist_name")
+
+
+def landed_page_rows(items: DataFrame, stored: DataFrame) -> DataFrame:
+    """Snapshot rows from parsed video items; playlists from each video's latest stored row."""
+    playlists = latest_playlists(stored, items.select("video_id").distinct())
     return batches.snapshot_rows(items.join(playlists, "video_id", "left"))
 
 
