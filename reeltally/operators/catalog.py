@@ -113,7 +113,9 @@ def first_listings(listing: DataFrame) -> DataFrame:
     return (
         listing.groupBy("playlist_id", "video_id")
         .agg(F.min(F.struct("page_no", "item_index", "video_published_at")).alias("f"))
-        .select("playlist_id", "video_id", F.col("f.video_published_at").alias("video_published_at"))
+        .select(
+            "playlist_id", "video_id", F.col("f.video_published_at").alias("video_published_at")
+        )
     )
 
 

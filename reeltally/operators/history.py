@@ -79,7 +79,10 @@ def snapshot_count(snapshots: DataFrame) -> DataFrame:
     )
     both = sizes.unionByName(dates)
     return both.agg(
-        *[F.sum(c).cast("long").alias(c) for c in ["total_rows", "distinct_keys", "videos", "capture_dates"]]
+        *[
+            F.sum(c).cast("long").alias(c)
+            for c in ["total_rows", "distinct_keys", "videos", "capture_dates"]
+        ]
     )
 
 

@@ -54,7 +54,9 @@ def top_gainers_daily(gains: DataFrame, k: int = 10) -> DataFrame:
         gains.where(F.col("view_gain").isNotNull())
         .withColumn("rank", F.row_number().over(w))
         .where(F.col("rank") <= k)
-        .select("data_capture_date", F.col("rank").cast("int"), "video_id", "channel_id", "view_gain")
+        .select(
+            "data_capture_date", F.col("rank").cast("int"), "video_id", "channel_id", "view_gain"
+        )
     )
 
 
@@ -217,7 +219,10 @@ def channel_weekly_growth(gains: DataFrame) -> DataFrame:
     carry no gain.
     """
     return (
-        gains.withColumn("week_start", F.to_date(F.date_trunc("week", F.col("data_capture_date").cast("timestamp"))))
+        gains.withColumn(
+            "week_start",
+            F.to_date(F.date_trunc("week", F.col("data_capture_date").cast("timestamp"))),
+        )
         .groupBy("channel_id", "week_start")
         .agg(
             F.count_distinct("video_id").alias("videos"),

@@ -101,13 +101,17 @@ def run_summary(landing, quarantine: DataFrame, video_items: DataFrame) -> DataF
     )
 
 
-def refresh_coverage(fetch_runs: DataFrame, video_pages: DataFrame, video_items: DataFrame) -> DataFrame:
+def refresh_coverage(
+    fetch_runs: DataFrame, video_pages: DataFrame, video_items: DataFrame
+) -> DataFrame:
     """Per refresh run: ids requested by usable pages, returned, not returned, zero-view items.
 
     A falling share of returned ids points at deleted videos or quota trouble; zero
     views on a returned item usually means a hidden counter.
     """
-    usable = valid_pages(video_pages.select("page_id", "run_id", "requested_ids", "body"), "video_pages")
+    usable = valid_pages(
+        video_pages.select("page_id", "run_id", "requested_ids", "body"), "video_pages"
+    )
     requested = usable.select("run_id", F.explode("requested_ids").alias("video_id")).distinct()
     returned = video_items.select("run_id", "video_id", "view_count")
     per_video = requested.join(
@@ -124,6 +128,8 @@ def refresh_coverage(fetch_runs: DataFrame, video_pages: DataFrame, video_items:
         "run_id", "started_at", "status",
         F.coalesce("requested", F.lit(0)).cast("long").alias("requested"),
         F.coalesce("returned", F.lit(0)).cast("long").alias("returned"),
-        (F.coalesce("requested", F.lit(0)) - F.coalesce("returned", F.lit(0))).cast("long").alias("not_returned"),
+        (F.coalesce("requested", F.lit(0)) - F.coalesce("returned", F.lit(0)))
+        .cast("long")
+        .alias("not_returned"),
         F.coalesce("returned_zero_views", F.lit(0)).cast("long").alias("returned_zero_views"),
     )

@@ -28,7 +28,9 @@ def snapshot_rows(rows: DataFrame) -> DataFrame:
 
 def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Attach the run's channel title; a channel without a lookup fails the job."""
-    missing = F.concat(F.lit("no channel page in the run for tracked channel "), F.col("channel_id"))
+    missing = F.concat(
+        F.lit("no channel page in the run for tracked channel "), F.col("channel_id")
+    )
     return rows.join(names, "channel_id", "left").withColumn(
         "channel_name",
         F.coalesce(F.col("channel_name"), F.raise_error(missing).cast("string")),
@@ -92,7 +94,9 @@ def refresh_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame
     return snapshot_rows(items.join(cands, "video_id"))
 
 
-def missing_videos(landing: Landing, snapshots: DataFrame, items: DataFrame | None = None) -> DataFrame:
+def missing_videos(
+    landing: Landing, snapshots: DataFrame, items: DataFrame | None = None
+) -> DataFrame:
     items = views.playlist_items(landing, positions=False) if items is None else items
     return catalog.missing_videos(views.uploads(landing, items), snapshots)
 
@@ -154,6 +158,8 @@ def backfill_coverage(landing: Landing, snapshots: DataFrame) -> DataFrame:
             "channel_id",
             F.coalesce("uploads", F.lit(0)).cast("long").alias("uploads"),
             F.coalesce("stored", F.lit(0)).cast("long").alias("stored"),
-            (F.coalesce("uploads", F.lit(0)) - F.coalesce("stored", F.lit(0))).cast("long").alias("missing"),
+            (F.coalesce("uploads", F.lit(0)) - F.coalesce("stored", F.lit(0)))
+            .cast("long")
+            .alias("missing"),
         )
     )

@@ -189,7 +189,9 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def refresh_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _landing(spark, data_dir)
-    return runs.refresh_coverage(landing.fetch_runs, landing.video_pages, views.video_items(landing))
+    return runs.refresh_coverage(
+        landing.fetch_runs, landing.video_pages, views.video_items(landing)
+    )
 
 
 # Landed pages -------------------------------------------------------------------
@@ -219,7 +221,9 @@ def unreturned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested ids missing from the reply of a usable page."""
     landing = _landing(spark, data_dir)
     vp = landing.video_pages
-    usable = pages.valid_pages(vp.select("page_id", "run_id", "captured_at", "requested_ids", "body"), "video_pages")
+    usable = pages.valid_pages(
+        vp.select("page_id", "run_id", "captured_at", "requested_ids", "body"), "video_pages"
+    )
     requested = usable.select(
         "page_id", "run_id", "captured_at", F.explode("requested_ids").alias("video_id")
     ).distinct()

@@ -90,7 +90,8 @@ def quarantine_bad_pages(landing) -> DataFrame:
 
 
 def _required(col: Column, what: str) -> Column:
-    return F.coalesce(col, F.raise_error(F.lit(f"video item lacks required field {what}")).cast("string"))
+    fail = F.raise_error(F.lit(f"video item lacks required field {what}")).cast("string")
+    return F.coalesce(col, fail)
 
 
 def parse_video_pages(video_pages: DataFrame, collapse_redeliveries: bool = True) -> DataFrame:
@@ -192,7 +193,9 @@ def parse_playlist_item_listing(playlist_item_pages: DataFrame) -> DataFrame:
 def parse_search_listing(search_pages: DataFrame) -> DataFrame:
     """Video hits of search pages, one row per hit occurrence."""
     pages = valid_pages(
-        search_pages.select("page_id", "run_id", "channel_id", "published_after", "page_no", "body"),
+        search_pages.select(
+            "page_id", "run_id", "channel_id", "published_after", "page_no", "body"
+        ),
         "search_pages",
     )
     return pages.select(
