@@ -5,7 +5,7 @@
     python -m reeltally refresh --landing DIR --table PATH [--staging DIR]
     python -m reeltally backfill --landing DIR --table PATH [--staging DIR]
     python -m reeltally cycle   --landing DIR --table PATH [--staging DIR]
-    python -m reeltally compact --table PATH [--staging DIR]
+    python -m reeltally compact --table PATH
     python -m reeltally merge-landed --landing DIR --table PATH --quarantine DIR [--staging DIR]
     python -m reeltally query NAME --landing DIR --out PATH
 
@@ -58,7 +58,7 @@ def main(argv: list[str] | None = None) -> None:
     elif args.command == "cycle":
         jobs.daily_cycle(landing, args.table, args.staging)
     elif args.command == "compact":
-        jobs.compact_snapshots(spark, args.table, args.staging)
+        jobs.compact_snapshots(spark, args.table)
     elif args.command == "merge-landed":
         jobs.merge_landed_pages(landing, args.table, args.staging, args.quarantine)
     else:

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 # ISO-8601 durations the snapshot accepts: P, optional weeks, optional days, then
 # optionally T with hours, minutes and (possibly fractional) seconds.
 DURATION_PATTERN = (
-    r"^P(?:(\d+)W)?(?:(\d+)D)?(?:T(?:(\d+)H)?(?:(\d+)M)?(?:(\d+)(?:\.\d+)?S)?)?$"
-)
+    r"^P(?:({n})W)?(?:({n})D)?(?:T(?:({n})H)?(?:({n})M)?(?:({n})(?:\.\d+)?S)?)?\z"
+).replace("{n}", r"0*\d{1,12}")  # longer numbers would not fit a BIGINT of seconds
+INSTANT_PATTERN = r"^\d{4}-\d\d-\d\d[T ]\d\d:\d\d(:\d\d(\.\d+)?)?(Z|[+-]\d\d(:?\d\d)?)\z"
 # Seconds per week, day, hour, minute and second, matching the pattern's groups.
 DURATION_WEIGHTS = (604800, 86400, 3600, 60, 1)
 
@@ -65,11 +66,12 @@ def counter(text) -> Column:
 def parse_instant(text, what: str = "timestamp") -> Column:
     """ISO-8601 text with ``Z`` or an offset, optional fraction, to an instant.
 
-    NULL stays NULL; text that does not parse fails the job instead of becoming
-    NULL, whatever the session's ANSI setting.
+    NULL stays NULL; text that does not parse, or lacks a date, a time or a
+    zone, fails the job instead of becoming NULL, whatever the session's ANSI
+    setting.
     """
     t = _col(text)
-    parsed = t.try_cast("timestamp")
+    parsed = F.when(t.rlike(INSTANT_PATTERN), t.try_cast("timestamp"))
     bad = F.concat(F.lit(f"cannot parse {what}: "), t)
     return F.when(t.isNull(), F.lit(None).cast("timestamp")).when(
         parsed.isNotNull(), parsed

@@ -173,7 +173,7 @@ def parse_uploads(tracked: DataFrame, channels: DataFrame, items: DataFrame) ->
 
 def missing_videos(uploads: DataFrame, snapshots: DataFrame) -> DataFrame:
     """Uploads whose video has no snapshot on any date under any channel."""
-    known = snapshots.select("video_id")
+    known = snapshots.select("video_id").distinct()
     return uploads.join(known, "video_id", "left_anti").select(
         "channel_id", "video_id", "video_published_at"
     )

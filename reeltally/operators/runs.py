@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.sources.pages import PAGE_SOURCES, valid_pages
+from reeltally.sources.pages import PAGE_SOURCES, usable_pages
 
 
 @dataclass(frozen=True)
@@ -109,9 +109,7 @@ def refresh_coverage(
     A falling share of returned ids points at deleted videos or quota trouble; zero
     views on a returned item usually means a hidden counter.
     """
-    usable = valid_pages(
-        video_pages.select("page_id", "run_id", "requested_ids", "body"), "video_pages"
-    )
+    usable = usable_pages(video_pages.select("page_id", "run_id", "requested_ids", "body"))
     requested = usable.select("run_id", F.explode("requested_ids").alias("video_id")).distinct()
     returned = video_items.select("run_id", "video_id", "view_count")
     per_video = requested.join(

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from reeltally.functions import capture_date
 from reeltally.operators import catalog, history
 from reeltally.operators.runs import Run
+from reeltally.operators.snapshots import first_per_group
 from reeltally.plans import views
 from reeltally.schemas import SNAPSHOT_COLUMNS
 from reeltally.sources.tables import Landing
@@ -26,6 +27,11 @@ def snapshot_rows(rows: DataFrame) -> DataFrame:
     ).select(*SNAPSHOT_COLUMNS)
 
 
+def _one_per_video(rows: DataFrame) -> DataFrame:
+    """A video found under several tracked channels keeps the first of them by id."""
+    return first_per_group(rows, ["video_id"], [F.col("channel_id").asc(), F.col("captured_at").desc()])
+
+
 def _named(rows: DataFrame, names: DataFrame) -> DataFrame:
     """Attach the run's channel title; a channel without a lookup fails the job."""
     missing = F.concat(
@@ -79,7 +85,7 @@ def ingest_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
     found = _found(landing, run, m, items).drop("mark")
     names = catalog.channel_titles_of_run(views.channels(landing), run.run_id)
     pl = ingest_playlist_map(landing, snapshots, run, m)
-    rows = _named(found, names).join(pl, ["channel_id", "video_id"], "left")
+    rows = _named(_one_per_video(found), names).join(pl, ["channel_id", "video_id"], "left")
     return snapshot_rows(rows)
 
 
@@ -108,7 +114,7 @@ def backfill_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFram
     details = views.run_video_items(landing, run.run_id).drop("channel_id", "channel_name")
     names = catalog.channel_titles_of_run(views.channels(landing), run.run_id)
     first = catalog.first_playlist(views.memberships(landing, items))
-    rows = missing.join(details, "video_id")
+    rows = _one_per_video(missing.join(details, "video_id"))
     rows = _named(rows, names).join(first, ["channel_id", "video_id"], "left")
     return snapshot_rows(rows)
 

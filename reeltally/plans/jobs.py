@@ -31,6 +31,7 @@ from reeltally.operators.runs import Run, require_run
 from reeltally.operators.snapshots import dedupe_daily, latest_snapshot_per_video
 from reeltally.plans import batches, views
 from reeltally.plans.table import SnapshotTable, batch_dates
+from reeltally.schemas import SNAPSHOT_KEY
 from reeltally.session import checkpoint_root
 from reeltally.sources import pages
 from reeltally.sources.tables import Landing
@@ -59,7 +60,7 @@ def _merge(table: SnapshotTable, batch: DataFrame, folder: str, rule: str) -> in
         return 0
     stored = table.read_dates(batch_dates(staged))
     merged = upsert(stored, staged) if rule == "upsert" else fold_newest(stored, staged)
-    table.replace_dates(table.stage(merged, f"{folder}/merged")[0])
+    table.change(replace=merged)
     return n
 
 
@@ -97,14 +98,11 @@ def refresh_recent(
     return table.read()
 
 
-def compact(table: SnapshotTable, folder: str) -> int:
-    """Stage the de-duplicated table, then replace every date from the staged copy.
-
-    Returns the number of rows the table holds afterwards.
-    """
-    staged, n = table.stage(dedupe_daily(table.read()), f"{folder}/compacted")
-    table.replace_dates(staged)
-    return n
+def compacted(table: SnapshotTable) -> DataFrame | None:
+    """De-duplicated rows of the capture dates that hold a key more than once, or None."""
+    repeated = table.read().groupBy(*SNAPSHOT_KEY).count().where("count > 1")
+    dates = batch_dates(repeated)
+    return dedupe_daily(table.read_dates(dates)) if dates else None
 
 
 def backfill_missing(
@@ -118,15 +116,17 @@ def backfill_missing(
     if n == 0:
         log.info("backfill run %s: nothing missing", run.run_id)
         return table.read()
-    kept = compact(table, folder)
-    table.append(staged)
-    log.info("backfill run %s: %d rows appended, table now %d rows", run.run_id, n, kept + n)
+    table.change(replace=compacted(table), append=staged)
+    log.info("backfill run %s: %d rows appended", run.run_id, n)
     return table.read()
 
 
-def compact_snapshots(spark, table_path: str, staging_root: str | None = None) -> DataFrame:
+def compact_snapshots(spark, table_path: str) -> DataFrame:
+    """Remove repeated rows; only capture dates that hold any are written."""
     table = SnapshotTable(spark, table_path)
-    compact(table, _run_folder(spark, staging_root, "compact", None))
+    rows = compacted(table)
+    if rows is not None:
+        table.change(replace=rows)
     return table.read()
 
 

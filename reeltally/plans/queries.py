@@ -17,7 +17,7 @@ from reeltally.operators.snapshots import dedupe_daily as _dedupe
 from reeltally.operators.snapshots import latest_snapshot_per_video as _latest
 from reeltally.plans import batches, views
 from reeltally.sources import pages
-from reeltally.sources.tables import Landing
+from reeltally.sources.tables import Landing, stored_snapshots
 
 
 def _landing(spark: SparkSession, data_dir: str) -> Landing:
@@ -48,7 +48,8 @@ def snapshot_count(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return history.duplicate_keys_report(typed_snapshots(spark, data_dir))
+    """Rows count as distinct by their stored text, so publish times are not parsed."""
+    return history.duplicate_keys_report(stored_snapshots(spark, Landing(spark, data_dir).snapshot_export_path))
 
 
 def capture_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -221,13 +222,13 @@ def unreturned_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requested ids missing from the reply of a usable page."""
     landing = _landing(spark, data_dir)
     vp = landing.video_pages
-    usable = pages.valid_pages(
-        vp.select("page_id", "run_id", "captured_at", "requested_ids", "body"), "video_pages"
-    )
+    usable = pages.usable_pages(vp.select("page_id", "run_id", "captured_at", "requested_ids", "body"))
     requested = usable.select(
         "page_id", "run_id", "captured_at", F.explode("requested_ids").alias("video_id")
     ).distinct()
-    returned = usable.select("page_id", F.explode("items.id").alias("video_id"))
+    returned = pages.page_items(vp.select("page_id", "body"), "video_pages").select(
+        "page_id", F.col("item.id").alias("video_id")
+    )
     return requested.join(returned, ["page_id", "video_id"], "left_anti").select(
         "page_id", "video_id", "run_id", "captured_at"
     )

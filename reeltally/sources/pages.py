@@ -1,10 +1,10 @@
 """Parsing landed API response pages.
 
-A page body is parsed once with ``from_json`` and a fixed schema.  Valid pages
-are JSON objects holding an ``items`` array; other bodies are quarantined with a
-reason (``malformed``, ``error`` or ``no_items``) and never reach the parsed
-tables.  The extra JSON probes that tell the reasons apart only run for bodies
-the main parse could not accept.
+Usable pages are JSON objects holding an ``items`` array; other bodies are
+quarantined with a reason (``malformed``, ``error`` or ``no_items``) and never
+reach the parsed tables.  A body is parsed once with ``from_json`` and a fixed
+schema; a block of an unexpected type reads as absent and the rest of its page
+is kept.
 """
 
 from __future__ import annotations
@@ -31,37 +31,40 @@ def parse_body(body: Column, source: str) -> Column:
     )
 
 
-def unusable_reason(body: Column, parsed: Column) -> Column:
+def is_json(body: Column) -> Column:
+    """True for one JSON value with nothing after it."""
+    one = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
+    # The length is known at the closing bracket, so text behind a stray one needs its own check.
+    text = F.trim(F.translate(body, "\t\r\n", "   "))
+    return one & (~text.startswith("{") | text.endswith("}"))
+
+
+def unusable_reason(body: Column) -> Column:
     """NULL for a usable page, else the first matching quarantine reason."""
-    usable = (
-        parsed[schemas.CORRUPT].isNull()
-        & parsed["error"].isNull()
-        & parsed["items"].isNotNull()
-    )
     return (
-        F.when(usable, F.lit(None).cast("string"))
-        .when(F.get_json_object(body, "$").isNull(), "malformed")
+        F.when(~is_json(body) | body.isNull(), "malformed")
         .when(F.array_contains(F.json_object_keys(body), "error"), "error")
         .when(F.json_array_length(F.get_json_object(body, "$.items")).isNull(), "no_items")
-        # An object with an items array the fixed schema cannot read.
-        .otherwise("malformed")
     )
 
 
-def with_parsed_body(pages: DataFrame, source: str) -> DataFrame:
-    """Add ``parsed`` (the body struct) and ``reason`` (NULL when usable)."""
-    parsed = pages.withColumn("parsed", parse_body(F.col("body"), source))
-    return parsed.withColumn("reason", unusable_reason(F.col("body"), F.col("parsed")))
+def usable_pages(pages: DataFrame) -> DataFrame:
+    """Usable pages, also those with an empty ``items`` array; bodies are not parsed into items."""
+    return pages.where(unusable_reason(F.col("body")).isNull())
 
 
-def valid_pages(pages: DataFrame, source: str) -> DataFrame:
-    """Usable pages with their ``items`` array; the body text is dropped."""
-    return (
-        with_parsed_body(pages, source)
-        .where(F.col("reason").isNull())
-        .withColumn("items", F.col("parsed.items"))
-        .drop("body", "parsed", "reason")
-    )
+def page_items(pages: DataFrame, source: str) -> DataFrame:
+    """One row per item of every usable page: its columns but ``body``, item_index and item.
+
+    Unusable pages are told apart inside the exploded array.  A filter on the
+    pages would make the optimizer copy the parse into it.
+    """
+    parsed = pages.withColumn("parsed", parse_body(F.col("body"), source))
+    usable = F.col("parsed.items").isNotNull() & F.col("parsed.error").isNull() & is_json(F.col("body"))
+    kept = [c for c in pages.columns if c != "body"]
+    return parsed.select(
+        *kept, F.posexplode_outer(F.when(usable, F.col("parsed.items"))).alias("item_index", "item")
+    ).where(F.col("item_index").isNotNull())
 
 
 def quarantined_pages(pages: DataFrame, source: str) -> DataFrame:
@@ -71,7 +74,7 @@ def quarantined_pages(pages: DataFrame, source: str) -> DataFrame:
     a normal reply for an unknown channel and is not quarantined.
     """
     landed = "landed_at" if "landed_at" in pages.columns else "fetched_at"
-    bad = with_parsed_body(pages, source).where(F.col("reason").isNotNull())
+    bad = pages.withColumn("reason", unusable_reason(F.col("body"))).where(F.col("reason").isNotNull())
     if source == "channel_pages":
         bad = bad.where(F.col("reason") != "no_items")
     return bad.select(
@@ -101,15 +104,9 @@ def parse_video_pages(video_pages: DataFrame, collapse_redeliveries: bool = True
     stream that only takes minima or folds may skip the collapse.  Durations and
     counters are converted; an item missing a required field fails the job.
     """
-    pages = valid_pages(
-        video_pages.select("page_id", "run_id", "captured_at", "body"), "video_pages"
-    )
+    items = page_items(video_pages.select("page_id", "run_id", "captured_at", "body"), "video_pages")
     if collapse_redeliveries:
-        pages = pages.dropDuplicates(["page_id"])
-    items = pages.select(
-        "page_id", "run_id", "captured_at",
-        F.posexplode("items").alias("item_index", "item"),
-    )
+        items = items.dropDuplicates(["page_id", "item_index"])
     it = F.col("item")
     return items.select(
         "page_id",
@@ -132,16 +129,14 @@ def parse_video_pages(video_pages: DataFrame, collapse_redeliveries: bool = True
 
 def video_items_raw(video_pages: DataFrame) -> DataFrame:
     """Items of usable video pages with the raw duration text (no conversion)."""
-    pages = valid_pages(video_pages.select("page_id", "run_id", "body"), "video_pages")
-    return pages.select(
-        "page_id", "run_id", F.explode("items").alias("item")
-    ).select("page_id", "run_id", F.col("item.contentDetails.duration").alias("duration_text"))
+    items = page_items(video_pages.select("page_id", "run_id", "body"), "video_pages")
+    return items.select("page_id", "run_id", F.col("item.contentDetails.duration").alias("duration_text"))
 
 
 def parse_channel_pages(channel_pages: DataFrame) -> DataFrame:
     """One row per channel lookup with the channel returned by its first item, if any."""
     parsed = channel_pages.withColumn("parsed", parse_body(F.col("body"), "channel_pages"))
-    first = F.get(F.col("parsed.items"), 0)
+    first = F.when(is_json(F.col("body")), F.get(F.col("parsed.items"), 0))
     return parsed.select(
         "page_id", "run_id", "fetched_at", "request_id", "request_handle",
         first["id"].alias("channel_id"),
@@ -153,13 +148,8 @@ def parse_channel_pages(channel_pages: DataFrame) -> DataFrame:
 
 def parse_playlist_listing(playlist_pages: DataFrame) -> DataFrame:
     """Playlist listing items with their (page_no, item_index) location."""
-    pages = valid_pages(
-        playlist_pages.select("page_id", "run_id", "channel_id", "page_no", "body"),
-        "playlist_pages",
-    )
-    return pages.select(
-        "channel_id", "page_no", F.posexplode("items").alias("item_index", "item")
-    ).select(
+    items = page_items(playlist_pages.select("channel_id", "page_no", "body"), "playlist_pages")
+    return items.select(
         "channel_id", "page_no",
         F.col("item_index").cast("int").alias("item_index"),
         F.col("item.id").alias("playlist_id"),
@@ -177,13 +167,10 @@ def parse_playlist_item_listing(playlist_item_pages: DataFrame) -> DataFrame:
     pages = playlist_item_pages.select(
         "playlist_id", "page_no", "body", F.sha2("body", 256).alias("body_sha")
     )
-    listed = valid_pages(pages, "playlist_item_pages").select(
-        "playlist_id", "page_no", "body_sha",
-        F.col("items.contentDetails").alias("details"),
-    ).dropDuplicates(["playlist_id", "page_no", "body_sha"])
+    listed = page_items(pages, "playlist_item_pages").select(
+        "playlist_id", "page_no", "body_sha", "item_index", F.col("item.contentDetails").alias("d")
+    ).dropDuplicates(["playlist_id", "page_no", "body_sha", "item_index"])
     return listed.select(
-        "playlist_id", "page_no", F.posexplode("details").alias("item_index", "d")
-    ).select(
         "playlist_id", "page_no", F.col("item_index").cast("int").alias("item_index"),
         F.col("d.videoId").alias("video_id"),
         parse_instant(F.col("d.videoPublishedAt"), "videoPublishedAt").alias("video_published_at"),
@@ -192,14 +179,9 @@ def parse_playlist_item_listing(playlist_item_pages: DataFrame) -> DataFrame:
 
 def parse_search_listing(search_pages: DataFrame) -> DataFrame:
     """Video hits of search pages, one row per hit occurrence."""
-    pages = valid_pages(
-        search_pages.select(
-            "page_id", "run_id", "channel_id", "published_after", "page_no", "body"
-        ),
-        "search_pages",
+    items = page_items(
+        search_pages.select("run_id", "channel_id", "published_after", "body"), "search_pages"
     )
-    return pages.select(
-        "run_id", "channel_id", "published_after", F.explode("items").alias("item")
-    ).select(
+    return items.select(
         "run_id", "channel_id", "published_after", F.col("item.id.videoId").alias("video_id")
     ).where(F.col("video_id").isNotNull())

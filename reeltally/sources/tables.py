@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from reeltally import schemas
 from reeltally.functions import parse_instant
 from reeltally.session import use_utc
+from reeltally.sources.pointer import current_parts
 
 
 def _is_missing_path(err: AnalysisException) -> bool:
@@ -75,6 +76,11 @@ class Landing:
         return typed_snapshots(self.spark, self.snapshot_export_path)
 
 
+def stored_snapshots(spark: SparkSession, path: str) -> DataFrame:
+    """Scan of a snapshot export exactly as stored, publish times as text."""
+    return spark.read.schema(schemas.SNAPSHOT_EXPORT).parquet(path)
+
+
 def typed_snapshots(spark: SparkSession, path: str) -> DataFrame:
     """Scan of a snapshot export with ``published_at`` parsed to an instant.
 
@@ -93,18 +99,18 @@ def typed_snapshots(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_snapshot_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """Scan of a snapshot table written by the jobs (typed, partitioned by date).
+    """Scan of the snapshot table as the jobs last left it (typed, partitioned by date).
 
     A missing table reads as empty, which lets the first write create it.
     """
     use_utc(spark)
-    try:
-        df = spark.read.schema(schemas.SNAPSHOT).parquet(table_path)
-        df.schema
-    except AnalysisException as err:
-        if _is_missing_path(err):
-            return empty_snapshots(spark)
-        raise
+    parts = current_parts(spark, table_path)
+    if not parts:
+        return empty_snapshots(spark)
+    folders = [
+        f"{table_path}/{write}/data_capture_date={date}" for date, writes in parts.items() for write in writes
+    ]
+    df = spark.read.schema(schemas.SNAPSHOT).option("basePath", table_path).parquet(*folders)
     return df.select(*schemas.SNAPSHOT_COLUMNS)
 
 

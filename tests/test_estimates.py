@@ -71,3 +71,33 @@ def test_forecast_holdout_error_is_small(spark, sf001):
     ).first()
     assert stats["n"] > 0
     assert stats["mape"] < 0.5
+
+
+def test_forecast_scales_old_videos_back(spark, sf001):
+    """Views on day 7 from captures of day 14 and later, against the observed ones."""
+    daily = queries.dedupe_daily(spark, sf001)
+    age = F.datediff("data_capture_date", F.to_date("published_at"))
+    truth = daily.where((age == 7) & (F.crc32("video_id") % 3 == 0)).select("video_id", F.col("view_count").alias("actual"))
+    young = daily.join(truth, "video_id", "left_anti")
+    late = daily.join(truth, "video_id", "left_semi").where(age >= 14)
+    pred = forecast.view_growth_forecast(young.unionByName(late), horizon_days=7).where("method = 'scaled_back'")
+    nearest = late.groupBy("video_id").agg(F.min_by("view_count", "data_capture_date").alias("first_count"))
+    stats = pred.join(truth, "video_id").join(nearest, "video_id").where("actual > 0").agg(
+        F.expr("avg(abs(forecast_views_day_28 - actual) / actual)").alias("model"),
+        F.expr("avg(abs(first_count - actual) / actual)").alias("repeat"),
+    ).first()
+    assert stats["model"] < stats["repeat"]
+
+
+def test_forecast_of_lone_captures(spark):
+    """A channel with single captures only, one of them old and one from before publication."""
+    published = dt.datetime(2024, 5, 1)
+    rows = []
+    for video, day in (("v1", 100), ("v2", -1), ("v3", 3)):
+        r = snapshot_row(video=video, views=900, published=published)
+        r["data_capture_timestamp_utc"] = published + dt.timedelta(days=day)
+        r["data_capture_date"] = r["data_capture_timestamp_utc"].date()
+        rows.append(r)
+    out = {r["video_id"]: r for r in forecast.view_growth_forecast(snapshots(spark, rows)).collect()}
+    assert set(out) == {"v1", "v2", "v3"}
+    assert 0 < out["v1"]["forecast_views_day_28"] < 900

@@ -25,7 +25,7 @@ def test_absent_duration_is_zero(spark, text):
     assert _one(spark, duration_seconds, text) == 0
 
 
-@pytest.mark.parametrize("text", ["junk", "P1M", "P1Y", "-PT5S", "P", "PT", "PT1,5S"])
+@pytest.mark.parametrize("text", ["junk", "P1M", "P1Y", "-PT5S", "P", "PT", "PT1,5S", "PT5S\n", "PT99999999999999999999S"])
 def test_unsupported_duration_fails_or_is_flagged(spark, text):
     assert _one(spark, duration_supported, text) is False
     assert _one(spark, lambda c: duration_seconds(c, strict=False), text) is None
@@ -72,3 +72,9 @@ def test_format_and_week(spark):
     row = df.select(format_instant("t").alias("f"), utc_week_start("t").alias("w")).first()
     assert row["f"] == "2024-06-30T01:00:04Z"
     assert str(row["w"]) == "2024-06-24"
+
+
+@pytest.mark.parametrize("text", ["2024", "2024-05-01", "10:20", "2024-05-01T10:20:00", "2024-05-01T10:20:00Z\n"])
+def test_an_instant_needs_date_time_and_zone(spark, text):
+    with pytest.raises(PySparkException):
+        _one(spark, parse_instant, text)

@@ -45,6 +45,27 @@ def test_quarantine_reasons(spark):
     assert bad == {(2, "malformed"), (3, "error"), (4, "no_items"), (5, "malformed")}
 
 
+@pytest.mark.parametrize("tail", [" junk", "{}", ",{}", "] x", "}"])
+def test_text_after_the_reply_makes_a_page_unusable(spark, tail):
+    df = video_pages(spark, [(1, json.dumps({"items": [video_item("a")]}) + tail)])
+    assert [r["reason"] for r in pages.quarantined_pages(df, "video_pages").collect()] == ["malformed"]
+    assert pages.parse_video_pages(df).count() == 0
+
+
+def test_an_ill_typed_block_reads_as_absent(spark):
+    odd = {**video_item("a"), "statistics": []}
+    df = video_pages(spark, [(1, json.dumps({"items": [odd, video_item("b")]}) + "\n")])
+    rows = {r["video_id"]: r["view_count"] for r in pages.parse_video_pages(df).collect()}
+    assert rows == {"a": 0, "b": 12}
+    assert pages.quarantined_pages(df, "video_pages").count() == 0
+
+
+def test_bodies_are_parsed_once(spark):
+    df = pages.parse_video_pages(video_pages(spark, [(1, "{}")]))
+    plan = df._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 def test_parse_video_pages_defaults_and_redelivery(spark):
     body = json.dumps({"items": [video_item("a"), video_item("b", stats=False, details=False)]})
     df = video_pages(spark, [(1, body), (1, body)])
