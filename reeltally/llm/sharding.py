@@ -39,7 +39,14 @@ def _gather(groups: DataFrame, quota: int, n_shards: int, rounds: int) -> DataFr
     room = [quota] * n_shards
     moved, open_groups = None, groups
     for turn in range(rounds):
+        if open_groups.isEmpty():
+            break
         ready = open_groups.where(F.col("members") > quota / LARGE) if turn < rounds // 2 else open_groups
+        if turn >= rounds - 2:
+            # What is left found no room near its members; any shard with room will do.
+            free = [s for s in range(n_shards) if room[s] > 1] or [0]
+            pick = F.pmod(F.xxhash64("link", "piece", F.lit(turn)), F.lit(len(free))).cast("int")
+            ready = ready.withColumn("shard", _at(free, pick).cast("int"))
         fits = ready.where(F.col("members") <= _at(room, F.col("shard")))
         pull = F.struct("n", F.xxhash64("link", "piece", "shard", F.lit(turn)))
         wishes = stash(
@@ -58,8 +65,6 @@ def _gather(groups: DataFrame, quota: int, n_shards: int, rounds: int) -> DataFr
         )
         taken = _per_shard(placed, F.sum("members"), n_shards)
         if not any(taken):
-            if turn >= rounds // 2:
-                break
             continue
         room = [r - t for r, t in zip(room, taken)]
         moved = placed if moved is None else moved.unionByName(placed)

@@ -24,6 +24,7 @@ SAMPLE = 20_000
 FEATURES = 3_000
 TOXIC_FROM = 0.3
 SWAP_PENALTY = 10.0
+DECAY = 3e-4
 
 # Interchangeable neutral terms, one group per line.
 IDENTITY_TERMS = (
@@ -173,7 +174,7 @@ def fit_weights(toxic, features, swapped, n_features: int, swap_penalty: float =
         odds = np.clip(np.bincount(row, weights[feature], len(toxic)) + bias, -30, 30)
         error = (1 / (1 + np.exp(-odds)) - toxic) / n
         change = np.bincount(swap_row, weights[swap_feature] * sign, len(pairs))
-        slope = np.bincount(feature, error[row], n_features) + 1e-5 * weights
+        slope = np.bincount(feature, error[row], n_features) + DECAY * weights
         slope += 2 * swap_penalty / max(len(pairs), 1) * np.bincount(swap_feature, change[swap_row] * sign, n_features)
         slope = np.append(slope, error.sum())
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2
