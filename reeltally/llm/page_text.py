@@ -41,8 +41,13 @@ _INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup "
     "time tt u var wbr".split()
 )
-# Elements without an end tag, or whose end tag is often left out.
-_OPEN = frozenset("area base br col embed hr img input link meta param source track wbr p li dt dd td th tr option".split())
+# Elements without an end tag.
+_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# Open elements that a start tag ends; a paragraph ends before any block.
+_ENDS = {
+    "li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"),
+    "tr": ("td", "th", "tr"), "option": ("option",),
+}
 _ARTICLE = frozenset(("article", "main"))
 _CHROME = frozenset(("nav", "header", "footer", "aside", "form", "button", "menu", "dialog", "head"))
 _CHROME_ROLES = frozenset(
@@ -64,6 +69,9 @@ class Block(NamedTuple):
 def _is_chrome(tag: str, attributes: str) -> bool:
     if tag in _CHROME:
         return True
+    # Classes of the whole page say what it has, not what it is.
+    if tag in ("html", "body", "main"):
+        return False
     names = " ".join(filter(None, (x for found in _ROLE.findall(attributes) for x in found))).lower()
     return any(word in _CHROME_ROLES for word in re.split(r"[^a-z]+", names))
 
@@ -92,14 +100,17 @@ def blocks(page: str | None, articles: bool = True) -> list[Block]:
         pieces.append(page[at : markup.start()])
         at = markup.end()
         closing, tag, attributes = markup[2], (markup[3] or "").lower(), markup[4] or ""
-        if not tag or tag in _INLINE and not _is_chrome(tag, attributes):
+        # Only an inline element with a role of its own, such as a marked advert, ends the line of text.
+        if not tag or tag in _INLINE and not _is_chrome(tag, attributes) and all(tag != s[0] for s in stack):
             continue
         close_block()
         if closing:
             depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == tag), None)
             if depth:
                 del stack[depth:]
-        elif tag not in _OPEN and not attributes.endswith("/"):
+        elif tag not in _VOID and not attributes.endswith("/"):
+            while tag not in _INLINE and (stack[-1][0] == "p" or stack[-1][0] in _ENDS.get(tag, ())):
+                stack.pop()
             _, path, chrome, article = stack[-1]
             role = _is_chrome(tag, attributes)
             # An article keeps its own heading; elsewhere a header holds the site's.

@@ -14,6 +14,12 @@ def test_article_without_its_surroundings():
     assert main_text("plain <3 text") == "plain <3 text"
 
 
+def test_marked_parts_end_where_they_should():
+    assert main_text("<article><p class='ad'>buy<p>one <span class=share>x <span>y</span></span> two</p>three</article>") == "one two three"
+    assert main_text("<body class='has-sidebar'><ul><li class=advert>buy<li>one</ul><p class=notice>new<div>two</div>") == "one two"
+    assert main_text("<table><tr><td class=menu>m<td>one<tr><td>two</table>") == "one two"
+
+
 def test_texts_shared_by_a_host_are_template(spark):
     page = "<html><body><div><p>Welcome to our site</p></div><table><tr><td>{}</table></body></html>"
     rows = [(i, f"http://a.example/{i}", page.format(f"story {i}"), "x") for i in range(12)]
