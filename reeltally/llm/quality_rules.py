@@ -40,16 +40,17 @@ def _joined(hashes: str, step: int) -> Column:
     return F.zip_with(runs, following, lambda a, b: F.xxhash64(a, b))
 
 
-def measure(docs: DataFrame) -> DataFrame:
+def measure(docs: DataFrame, *carried: str) -> DataFrame:
     """Counts over every whole text, one row per row of ``docs`` (doc_id, text).
 
     n_words, word_chars, n_symbols, n_dup_lines (lines with a word that equal an
     earlier line), n_repeat_words (words inside an 8-word window that occurs
-    twice or more), and shares that only the rules use.  A null text is empty.
+    twice or more), and shares that only the rules use.  A null text is empty.  Columns named in ``carried`` are
+    passed on as they are.
     """
     at = F.get
     measured = _steps(
-        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")),
+        docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), *carried),
         {"pieces": F.split("text", SPACE), "lines": F.split("text", "\n")},
         {
             "words": F.array_remove("pieces", ""),
@@ -91,7 +92,7 @@ def measure(docs: DataFrame) -> DataFrame:
         {"n_repeat_words": F.coalesce(F.aggregate("covered", F.lit(0), lambda a, b: a + b), F.lit(0))},
     )
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_capitals", "n_marks", "n_lines", "n_kinds"]
-    return measured.select("doc_id", *[F.col(c).cast("long").alias(c) for c in counts])
+    return measured.select("doc_id", *carried, *[F.col(c).cast("long").alias(c) for c in counts])
 
 
 def votes() -> dict[str, Column]:
@@ -141,16 +142,9 @@ def learn_rules(patterns: Sequence[tuple[Sequence[int], int]], rounds: int = 100
     return math.log(prior / (1 - prior)), [math.log(a / (1 - a)) for a in right]
 
 
-def judge_quality(docs: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """Counts, posterior quality and verdict for every row of ``docs`` (doc_id, text).
-
-    ``base_failed`` marks texts under 20 words or with over 30% of their words
-    in repeated windows; they are never kept, so null and empty texts are not.
-    ``kept`` otherwise means that ``p_good`` is at least ``keep_from``.  The
-    vote patterns number 3 to the power of the rules at most, whatever the
-    input, and are counted over all documents.
-    """
-    voted = stash(measure(docs).withColumn("votes", F.array(*votes().values())), "quality-votes")
+def _judged(docs: DataFrame, keep_from: float, *carried: str) -> DataFrame:
+    """Counts, votes and verdict of every row, with the columns named in ``carried``."""
+    voted = stash(measure(docs, *carried).withColumn("votes", F.array(*votes().values())), "quality-votes")
     patterns = [(row["votes"], row["count"]) for row in voted.groupBy("votes").count().collect()]
     prior, weights = learn_rules(patterns)
     odds = F.lit(prior)
@@ -161,14 +155,28 @@ def judge_quality(docs: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
         voted.withColumn("base_failed", failed)
         .withColumn("p_good", 1 / (1 + F.exp(-odds)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("p_good") >= keep_from))
-        .select(
-            "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
-            "base_failed", "kept", "p_good", "votes",
-        )
+    )
+
+
+def judge_quality(docs: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
+    """Counts, posterior quality and verdict for every row of ``docs`` (doc_id, text).
+
+    ``base_failed`` marks texts under 20 words or with over 30% of their words
+    in repeated windows; they are never kept, so null and empty texts are not.
+    ``kept`` otherwise means that ``p_good`` is at least ``keep_from``.  The
+    vote patterns number 3 to the power of the rules at most, whatever the
+    input, and are counted over all documents.
+    """
+    return _judged(docs, keep_from).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+        "base_failed", "kept", "p_good", "votes",
     )
 
 
 def drop_low_quality(docs: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
-    """``docs`` without the documents that the rules reject; rows that share a doc_id stay together."""
-    kept = stash(judge_quality(docs, keep_from).where("kept").select("doc_id").distinct(), "quality-kept")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` without the rows that the rules reject; the others keep all their columns.
+
+    The rows are written once next to their votes, so no text is shuffled.
+    """
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))
+    return _judged(rows, keep_from, "row").where("kept").select("row.*")
