@@ -160,7 +160,8 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     kept, true for one document of each class.  Texts are linked when the
     Jaccard similarity of their shingle sets is at least ``similarity``.
     Documents without a word, null texts among them, are linked with nothing.
-    Rows that share a doc_id share its class.
+    Rows that share a doc_id share its class.  Rows without a doc_id are compared
+    with nothing: they are kept and have no class.
 
     Documents with equal shingles are handled as one.  Candidates that hang
     together are compared in blocks of bounded size, each with each, and every
@@ -171,7 +172,7 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
     signed = stash(
         text.mapInArrow(_sign, "doc_id long, n_shingles long, set_a long, set_b long, bands array<long>"), "signatures"
     )
-    wordy = signed.where("n_shingles > 0")
+    wordy = signed.where("n_shingles > 0 and doc_id is not null")
     leaders = stash(
         wordy.groupBy("set_a", "set_b").agg(F.min(F.struct("doc_id", "n_shingles", "bands")).alias("lead"))
         .select("set_a", "set_b", "lead.*"), "distinct-sets",
@@ -201,11 +202,17 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
         classes, F.col("lead") == F.col("vertex"), "left"
     ).select("set_a", "set_b", F.coalesce("component", "lead").alias("class_id"))
     known = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(lead, ["set_a", "set_b"], "left")
-    class_id = F.when(F.col("n_shingles") > 0, F.col("class_id")).otherwise(F.col("doc_id"))
-    return known.select("doc_id", class_id.alias("class_id")).withColumn("kept", F.col("doc_id") == F.col("class_id"))
+    grouped = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    class_id = F.when(grouped, F.col("class_id")).otherwise(F.col("doc_id"))
+    return known.select("doc_id", class_id.alias("class_id")).withColumn(
+        "kept", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))
+    )
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates."""
-    kept = stash(near_duplicates(docs, similarity).where("kept").select("doc_id").distinct(), "kept-documents")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one document of each class of near-duplicates.
+
+    Most documents stay, so the join is with the few ids that go.
+    """
+    ids = near_duplicates(docs, similarity).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
+    return docs.join(stash(ids.where("not kept").select("doc_id"), "dropped-documents"), "doc_id", "left_anti")
