@@ -59,3 +59,9 @@ def test_repeated_rows_and_empty_tables(spark):
     docs = spark.createDataFrame([(3, "a b c d e f", 0)] * 3 + [(2, "a b c d e f", 0)], SCHEMA)
     assert {r.class_id for r in near_duplicates(docs).collect()} == {2}
     assert near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_documents_without_an_id_stay(spark):
+    text = "a b c d e f"
+    docs = spark.createDataFrame([(None, text, 1), (None, "x", 2), (4, text, 3), (5, text, 4)], "doc_id long, text string, kept int")
+    assert sorted(r.kept for r in drop_near_duplicates(docs).collect()) == [1, 2, 3]

@@ -47,3 +47,9 @@ def test_a_rule_that_contradicts_the_others_loses_weight():
     patterns = [((1, 1, 1), 800), ((-1, -1, 1), 100), ((-1, -1, -1), 50), ((1, 1, -1), 50)]
     _, weights = learn_rules(patterns)
     assert weights[0] > weights[2] and weights[1] > weights[2]
+
+
+def test_columns_named_like_the_counts_are_kept(spark):
+    text = " ".join(f"word{chr(97 + i)}" for i in range(25))
+    docs = spark.createDataFrame([(None, text, "a", 7), (1, None, "b", 8)], "doc_id long, text string, votes string, row int")
+    assert [tuple(r) for r in drop_low_quality(docs).collect()] == [(None, text, "a", 7)]
