@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions import handle_key, strip_whitespace
@@ -74,10 +74,10 @@ def parse_playlists(listing: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("page_no", "item_index", "playlist_name")).alias("f"))
         .select("channel_id", "playlist_id", "f.*")
     )
-    w = Window.partitionBy("channel_id").orderBy("page_no", "item_index", "playlist_id")
-    return first.select(
-        "channel_id", "playlist_id", "playlist_name",
-        F.row_number().over(w).cast("int").alias("playlist_pos"),
+    order = [F.col("page_no"), F.col("item_index"), F.col("playlist_id")]
+    ranked = row_number_within(first, ["channel_id"], order, "pos", bucket=F.col("page_no"))
+    return ranked.select(
+        "channel_id", "playlist_id", "playlist_name", F.col("pos").cast("int").alias("playlist_pos")
     )
 
 

@@ -179,7 +179,7 @@ def videos_by_date(latest: DataFrame) -> DataFrame:
         ["channel_id"],
         [F.col("published_at").desc_nulls_last(), F.col("video_id").asc()],
         "rank_in_channel",
-        bucket=F.coalesce(F.date_trunc("minute", "published_at"), F.lit(0).cast("timestamp")),
+        bucket=F.coalesce(F.floor(F.unix_seconds("published_at") / 60), F.lit(0)),
         bucket_descending=True,
     )
     return ranked.select("channel_id", "rank_in_channel", "video_id", "published_at")

@@ -3,13 +3,14 @@
 ``row_number()`` over ``Window.partitionBy(group)`` sorts a whole group in one
 task, which fails when one channel or playlist holds a large share of all rows.
 ``row_number_within`` numbers rows through small buckets instead.  The caller
-names a bucket expression that is coarse but consistent with the ordering (a
+names a whole-number bucket that is coarse but consistent with the ordering (a
 listing page, a minute of publish time), so that every row of an earlier bucket
 comes before every row of a later one:
 
 1. number rows within each (group, bucket), a small and balanced window;
 2. count rows per (group, bucket), a table far smaller than the input, and turn
-   the counts into each bucket's offset with a running sum;
+   the counts into each bucket's offset with running sums: one over the buckets
+   of each span of ``SPAN`` bucket numbers, one over the spans of a group;
 3. add the offset back with an equi-join on (group, bucket).
 
 Every step is deterministic, so a recomputed task after an executor loss gives
@@ -21,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+SPAN = 1000
+
 
 def row_number_within(
     df: DataFrame,
@@ -36,19 +39,25 @@ def row_number_within(
     decrease along it (or not increase, with ``bucket_descending``).  Group and
     bucket values must not be NULL.
     """
-    b = df.withColumn("_bucket", bucket)
+    b = df.withColumn("_bucket", bucket.cast("long"))
     local = b.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group_cols, "_bucket").orderBy(*order))
     )
-    bucket_order = F.col("_bucket").desc() if bucket_descending else F.col("_bucket").asc()
-    before = Window.partitionBy(*group_cols).orderBy(bucket_order).rowsBetween(
-        Window.unboundedPreceding, -1
+
+    def ahead(parts: list[str], by: str) -> Column:
+        order_by = F.col(by).desc() if bucket_descending else F.col(by).asc()
+        w = Window.partitionBy(*parts).orderBy(order_by).rowsBetween(Window.unboundedPreceding, -1)
+        return F.coalesce(F.sum("_n").over(w), F.lit(0))
+
+    span = F.floor(F.col("_bucket") / SPAN).alias("_span")
+    buckets = b.groupBy(*group_cols, "_bucket", span).agg(F.count(F.lit(1)).alias("_n"))
+    spans = b.groupBy(*group_cols, span).agg(F.count(F.lit(1)).alias("_n")).select(
+        *group_cols, "_span", ahead(group_cols, "_span").alias("_before")
     )
     offsets = (
-        b.groupBy(*group_cols, "_bucket")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-        .drop("_n")
+        buckets.withColumn("_within", ahead([*group_cols, "_span"], "_bucket"))
+        .join(spans, [*group_cols, "_span"])
+        .select(*group_cols, "_bucket", (F.col("_before") + F.col("_within")).alias("_offset"))
     )
     return (
         local.join(offsets, [*group_cols, "_bucket"])

@@ -175,7 +175,11 @@ def merge_landed_pages(landing: Landing, table_path: str, staging_root: str | No
     table = SnapshotTable(landing.spark, table_path)
     folder = _run_folder(landing.spark, staging_root, "landed", None)
     quarantine_video_pages(landing.video_pages, quarantine_path)
-    rows = landed_page_rows(pages.parse_video_pages(landing.video_pages), table.read())
+    # Written once: the playlist lookup and the batch both read the items.
+    parsed = pages.parse_video_pages(landing.video_pages)
+    parsed.write.mode("errorifexists").parquet(f"{folder}/items")
+    items = landing.spark.read.schema(parsed.schema).parquet(f"{folder}/items")
+    rows = landed_page_rows(items, table.read())
     n = _merge(table, rows, folder, "fold")
     log.info("landed pages: %d keys folded", n)
     return table.read()

@@ -25,3 +25,14 @@ def test_descending_buckets(spark):
     got = row_number_within(df, ["grp"], order, "n", bucket=F.floor(F.col("t") / 3), bucket_descending=True)
     want = df.withColumn("n", F.row_number().over(Window.partitionBy("grp").orderBy(*order)))
     assert sorted(got.collect()) == sorted(want.select(*got.columns).collect())
+
+
+def test_a_group_with_very_many_pages(spark):
+    # More pages than one span of buckets holds, with gaps and a page before zero.
+    rows = [("hot", page * 3 - 1, i, f"v{page}-{i}") for page in range(1500) for i in range(2)]
+    df = spark.createDataFrame([*rows, ("small", 7, 0, "x")], "grp string, page int, idx int, vid string")
+    for descending in (False, True):
+        page = F.col("page").desc() if descending else F.col("page")
+        got = row_number_within(df, ["grp"], [page, F.col("idx")], "n", bucket=F.col("page"), bucket_descending=descending)
+        want = df.withColumn("n", F.row_number().over(Window.partitionBy("grp").orderBy(page, "idx")))
+        assert sorted(got.collect()) == sorted(want.collect())

@@ -1,5 +1,7 @@
 """A key holding a third of all rows: results stay exact, copies collapse before shuffles."""
 
+import re
+
 from pyspark.sql import functions as F
 
 from reeltally.operators.merge import fold_newest, upsert
@@ -20,8 +22,9 @@ def test_dedupe_with_a_hot_key(spark):
     assert len(hot) == 1 and hot[0]["data_capture_timestamp_utc"].minute == 59
     assert hot[0]["view_count"] == max(i % 7 for i in range(1500) if i % 60 == 59)
     plan = out._jdf.queryExecution().executedPlan().toString()
-    # The partial top-1 runs before the exchange, so each task ships one copy.
-    assert plan.index("WindowGroupLimit") < plan.rindex("Exchange") or "Partial" in plan
+    # The partial top-1 stands below the exchange, so each task ships one copy.
+    below = plan[plan.index("Exchange hashpartitioning"):]
+    assert re.search(r"WindowGroupLimit .*Partial", below)
 
 
 def test_merges_keep_every_copy_of_a_hot_key(spark):
