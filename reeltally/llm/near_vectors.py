@@ -1,16 +1,16 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors are filed in inverted lists around coarse centroids, with their
-residuals coded in subspaces.  Each vector is looked up in the lists nearest to
-it: distances to the coded vectors come from tables, and a pair that could be
-near enough is checked by its exact cosine.
+residuals coded in subspaces.  Each vector is looked up in every list that can
+hold a vector near enough to it: distances to the coded vectors come from
+tables, and a pair that could be near enough is checked by its exact cosine.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -24,18 +24,19 @@ COSINE = 0.9
 # Vectors the index is fitted on, at most; every vector is indexed.
 SAMPLE = 20_000
 PER_LIST = 32
-PROBES = 24
 CODES = 64
 SUBSPACE = 8
 # Indexed vectors, and vectors looked up, in one task's group.
 BLOCK, LOOKUPS = 4_096, 32_768
+# More than single precision can be off in a bound.
+ROUNDING = 1e-3
 
 
 @dataclass(frozen=True)
 class VectorIndex:
     centroids: np.ndarray  # lists x dimensions, unit length
     books: np.ndarray  # subspaces x CODES x SUBSPACE
-    probes: int
+    least: np.ndarray  # the smallest cosine of a list's vectors to its centroid
 
     def padded(self, x: np.ndarray) -> np.ndarray:
         """Vectors cut into subspaces: rows x subspaces x SUBSPACE."""
@@ -53,6 +54,20 @@ class VectorIndex:
         parts = np.concatenate([b[codes[:, m]] for m, b in enumerate(self.books)], axis=1)
         return self.centroids[home] + parts[:, : self.centroids.shape[1]]
 
+    def within(self, x: np.ndarray, home: np.ndarray, lists: np.ndarray, cosine: float) -> np.ndarray:
+        """Whether each list can hold a vector with this cosine to each of ``x``: rows x lists.
+
+        A vector is at least as far from x as the border between their two
+        lists, and no further from its centroid than the list's furthest.
+        Lists before a vector's own are left out: their vectors look in this one.
+        """
+        own, other = self.centroids[home], self.centroids[lists]
+        near = x @ other.T
+        apart = np.sqrt(np.maximum((own * own).sum(1)[:, None] + (other * other).sum(1) - 2 * own @ other.T, 0))
+        border = (x * own).sum(1)[:, None] - near <= math.sqrt(2 - 2 * cosine) * apart + ROUNDING
+        angle = np.arccos(np.clip(self.least[lists], -1, 1)) + math.acos(cosine)
+        return border & (near >= np.cos(np.minimum(angle, math.pi)) - ROUNDING) & (lists >= home[:, None])
+
 
 def _means(x: np.ndarray, k: int, rounds: int, seed: int) -> np.ndarray:
     """k-means centres; a centre that loses all its points stays where it was."""
@@ -67,28 +82,27 @@ def _means(x: np.ndarray, k: int, rounds: int, seed: int) -> np.ndarray:
     return centres
 
 
-def fit_index(sample: np.ndarray, total: int, probes: int = PROBES) -> VectorIndex:
+def fit_index(sample: np.ndarray, total: int) -> VectorIndex:
     """An index for ``total`` unit vectors, fitted on some of them."""
     lists = max(1, min(total // PER_LIST, len(sample) // 4))
     centroids = _means(sample, lists, 4, 1)
     centroids /= np.maximum(np.linalg.norm(centroids, axis=1, keepdims=True), 1e-12)
+    centroids = centroids[np.argsort(_order(centroids), kind="stable")]
     subspaces = math.ceil(sample.shape[1] / SUBSPACE)
-    index = VectorIndex(centroids, np.zeros((subspaces, 1, SUBSPACE), np.float32), probes)
-    home = _nearest(index, sample)[:, 0]
+    index = VectorIndex(centroids, np.zeros((subspaces, 1, SUBSPACE), np.float32), np.full(len(centroids), -1.0))
+    home, _ = _nearest(index, sample)
     parts = index.padded(sample - centroids[home])
     books = [_means(parts[:, m], min(CODES, len(sample)), 6, m) for m in range(subspaces)]
-    return VectorIndex(centroids, np.stack(books).astype(np.float32), probes)
+    return replace(index, books=np.stack(books).astype(np.float32))
 
 
-def _nearest(index: VectorIndex, x: np.ndarray) -> np.ndarray:
-    """The lists nearest to each vector, nearest first."""
-    k = min(index.probes, len(index.centroids))
-    out = []
+def _nearest(index: VectorIndex, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The list nearest to each vector, and the cosine to its centroid."""
+    home, cosine = np.zeros(len(x), np.int64), np.zeros(len(x), np.float32)
     for i in range(0, len(x), 1024):
         near = x[i : i + 1024] @ index.centroids.T
-        top = np.argpartition(-near, k - 1, axis=1)[:, :k]
-        out.append(np.take_along_axis(top, np.argsort(-np.take_along_axis(near, top, 1), axis=1, kind="stable"), 1))
-    return np.concatenate(out) if out else np.zeros((0, k), np.int64)
+        home[i : i + 1024], cosine[i : i + 1024] = near.argmax(1), near.max(1)
+    return home, cosine
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
@@ -101,20 +115,30 @@ def _unit(x: np.ndarray) -> np.ndarray:
 
 
 def _file(index: VectorIndex):
-    """Home list, residual codes and lists to look in for every vector."""
+    """Home list, cosine to its centroid and residual codes of every vector."""
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             if len(batch):
                 x = _unit(_stack(batch.vector)).astype(np.float32)
-                near = _nearest(index, x)
-                codes = index.code(x, near[:, 0])
-                yield pd.DataFrame(
-                    {
-                        "id": batch.id, "home": near[:, 0], "near": list(near.astype(np.int32)),
-                        "code": [c.tobytes() for c in codes], "vector": batch.vector,
-                    }
-                )
+                home, near = _nearest(index, x)
+                codes = [c.tobytes() for c in index.code(x, home)]
+                yield pd.DataFrame({"id": batch.id, "home": home, "near": near, "code": codes, "vector": batch.vector})
+
+    return run
+
+
+def _seek(index: VectorIndex, first: np.ndarray, cosine: float):
+    """Groups to look in for every vector; ``first`` has the first list of each group."""
+    lists = np.arange(len(index.centroids))
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for i in range(0, len(batch), 1024):
+                part = batch[i : i + 1024]
+                within = index.within(_unit(_stack(part.vector)).astype(np.float32), part.home.to_numpy(), lists, cosine)
+                row, group = np.nonzero(np.logical_or.reduceat(within, first, axis=1))
+                yield pd.DataFrame({"id": part.id.to_numpy()[row], "group": group})
 
     return run
 
@@ -144,20 +168,16 @@ def _search(index: VectorIndex, cosine: float):
             home, x_home = filed.home.to_numpy(), looked.home.to_numpy()
             y_id, x_id = filed.id.to_numpy(np.int64), looked.id.to_numpy(np.int64)
             y_n, x_n = filed.copies.to_numpy(np.int64), looked.copies.to_numpy(np.int64)
-            y_near, x_near = np.stack(filed.near.to_list()), np.stack(looked.near.to_list())
             codes = np.frombuffer(b"".join(filed.code), np.uint8).reshape(len(filed), -1)
             coded = index.decode(codes, home)
             # No vector is further from its code than this, so none within reach is missed.
             slack = np.linalg.norm(y - coded, axis=1) + 1e-4
             length = (coded * coded).sum(1)
-            parts = index.padded(x.astype(np.float32))
-            lists = {h: np.flatnonzero(home == h) for h in np.unique(home)}
-            rows, wanted = np.nonzero(np.isin(x_near, list(lists)))
-            wanted = x_near[rows, wanted]
-            order = np.argsort(wanted, kind="stable")
-            rows, wanted = rows[order], wanted[order]
-            for h, member in lists.items():
-                asking = rows[np.searchsorted(wanted, h) : np.searchsorted(wanted, h, "right")]
+            single = x.astype(np.float32)
+            parts = index.padded(single)
+            for h in np.unique(home):
+                member = np.flatnonzero(home == h)
+                asking = np.flatnonzero(index.within(single, x_home, np.array([h]), cosine)[:, 0])
                 for i in range(0, len(asking), 1024):
                     q = asking[i : i + 1024]
                     inner = (x[q] @ index.centroids[h])[:, None].repeat(len(member), 1)
@@ -170,10 +190,8 @@ def _search(index: VectorIndex, cosine: float):
                         continue
                     q, at = q[a], member[b]
                     linked = maybe[np.ix_(a, b)] & (x[q] @ y[at].T >= cosine)
-                    # A pair found from both sides is counted on each side by its own search.
-                    homes, which = np.unique(x_home[q], return_inverse=True)
-                    both = np.stack([(y_near[at] == one).any(1) for one in homes])[which]
-                    once = linked & ~both
+                    # Only pairs within a list are found from both sides, and counted on each by its own search.
+                    once = linked & (x_home[q] != h)[:, None]
                     found_id += [x_id[q], y_id[at]]
                     found_n += [linked @ y_n[at], x_n[q] @ once]
                     ends = _star(linked, x_id[q], y_id[at])
@@ -189,20 +207,19 @@ def _search(index: VectorIndex, cosine: float):
     return run
 
 
-def _groups(filed: DataFrame, index: VectorIndex) -> DataFrame:
+def _groups(filed: DataFrame, index: VectorIndex, cosine: float) -> DataFrame:
     """Vectors where they are filed and where they are looked up, in groups of bounded size.
 
     Small lists share a group.  A list with more than BLOCK vectors, or with
     more than LOOKUPS vectors to look up, is cut into blocks that all meet.
     The counts on the driver have one entry per list.
     """
-    n_lists = len(index.centroids)
-    members = np.zeros(n_lists, np.int64)
+    members = np.zeros(len(index.centroids), np.int64)
     for home, n in filed.groupBy("home").count().collect():
         members[home] = n
-    group = np.zeros(n_lists, np.int64)
+    group = np.zeros(len(members), np.int64)
     total, number = 0, 0
-    for i in np.argsort(_order(index.centroids), kind="stable"):
+    for i in range(len(members)):
         if total and total + members[i] > BLOCK:
             total, number = 0, number + 1
         group[i] = number
@@ -210,7 +227,8 @@ def _groups(filed: DataFrame, index: VectorIndex) -> DataFrame:
     spread = filed.sparkSession.createDataFrame([(int(i), int(g)) for i, g in enumerate(group)], "list int, group int")
     spread = stash(spread, "vector-groups")
     sizes = np.bincount(group, members)
-    seeks = filed.select("id", F.explode("near").alias("list")).join(spread, "list").select("id", "group").distinct()
+    first = np.unique(group, return_index=True)[1]
+    seeks = stash(filed.select("id", "home", "vector").mapInPandas(_seek(index, first, cosine), "id long, group int"), "vector-seeks")
     asked = np.zeros(len(sizes), np.int64)
     for g, n in seeks.groupBy("group").count().collect():
         asked[g] = n
@@ -229,7 +247,7 @@ def _groups(filed: DataFrame, index: VectorIndex) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("indexed", F.lit(False))
     )
-    columns = ["group", "block", "turn", "indexed", "id", "copies", "home", "near", "code", "vector"]
+    columns = ["group", "block", "turn", "indexed", "id", "copies", "home", "code", "vector"]
     return indexed.select(columns).unionByName(asking.select(columns))
 
 
@@ -240,7 +258,7 @@ def _order(centroids: np.ndarray) -> np.ndarray:
     return home.astype(np.int64)
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = COSINE, probes: int = PROBES) -> DataFrame:
+def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     """Links between all rows of ``embeddings`` (vec_id, embedding) with at least this cosine.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
@@ -257,7 +275,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE, probes: int = PR
     distinct = stash(
         rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    found = [_links(distinct.where(F.size("vector") == n), cosine, probes) for (n,) in distinct.select(F.size("vector")).distinct().collect()]
+    found = [_links(distinct.where(F.size("vector") == n), cosine) for (n,) in distinct.select(F.size("vector")).distinct().collect()]
     lone = distinct.select("id", F.col("id").alias("other"), F.lit(0).cast("long").alias("n"))
     links = lone
     for each in found:
@@ -276,15 +294,19 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE, probes: int = PR
     )
 
 
-def _links(distinct: DataFrame, cosine: float, probes: int) -> DataFrame:
+def _links(distinct: DataFrame, cosine: float) -> DataFrame:
     """(id, other, n): connections, and links to count for ``id``, of distinct vectors of one length."""
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
-    index = fit_index(_unit(_stack(sample.vector)).astype(np.float32), total, probes)
-    schema = "id long, home int, near array<int>, code binary, vector array<double>"
+    index = fit_index(_unit(_stack(sample.vector)).astype(np.float32), total)
+    schema = "id long, home int, near float, code binary, vector array<double>"
     filed = distinct.select("id", "vector").mapInPandas(_file(index), schema)
     filed = stash(filed.join(distinct.select("id", "copies"), "id"), "filed-vectors")
+    least = index.least.copy()
+    for home, near in filed.groupBy("home").agg(F.min("near")).collect():
+        least[home] = near
+    index = replace(index, least=least)
     return (
-        _groups(filed, index).groupBy("group", "block", "turn")
+        _groups(filed, index, cosine).groupBy("group", "block", "turn")
         .applyInPandas(_search(index, cosine), "id long, other long, n long")
     )

@@ -37,5 +37,13 @@ def test_links_and_components_match_brute_force(spark):
         assert row.kept == (row.component_id == i)
 
 
+def test_every_link_of_a_dense_group_is_found(spark):
+    rng = np.random.default_rng(7)
+    rows = np.concatenate([rng.normal(size=24) + rng.normal(size=(1_500, 24)) * 0.15, rng.normal(size=(300, 24))])
+    vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rows)]
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()}
+    assert found == _brute_force(vectors)
+
+
 def test_empty_table(spark):
     assert near_vectors(spark.createDataFrame([], "vec_id long, embedding array<float>")).count() == 0
