@@ -1,9 +1,10 @@
 """Near-duplicate documents by word shingles.
 
-Documents are compared by their runs of five words.  ProbMinHash signatures of
-the weighted shingles estimate the probability Jaccard similarity; documents
-that agree in one of the signature's bands become candidates, and the exact
-Jaccard similarity of their shingle sets decides.
+Documents are compared by their runs of five words.  ProbMinHash signatures
+estimate the probability Jaccard similarity of the shingles, once with equal
+weights and once weighted by how often each occurs.  Documents that agree in a
+band of either signature become candidates, and the exact Jaccard similarity of
+their shingle sets decides.
 """
 
 from __future__ import annotations
@@ -89,15 +90,26 @@ def prob_min_hash(n_rows: int, row: np.ndarray, value: np.ndarray, weight: np.nd
     return first.reshape(-1, REGISTERS) & np.uint64(0xFFFFFFFF)
 
 
+def _bands(signature: np.ndarray) -> np.ndarray:
+    bands = np.zeros((len(signature), BANDS), np.uint64)
+    for k in range(BAND_ROWS):
+        bands = mix(bands + signature[:, k : BANDS * BAND_ROWS : BAND_ROWS] + _GOLDEN)
+    return mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64))
+
+
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id")
         for start, n_rows, row, value, count in shingles(batch.column("text")):
-            signature = prob_min_hash(n_rows, row, value, count)
-            bands = np.zeros((n_rows, BANDS), np.uint64)
-            for k in range(BAND_ROWS):
-                bands = mix(bands + signature[:, k : BANDS * BAND_ROWS : BAND_ROWS] + _GOLDEN)
-            bands = mix(bands + np.arange(1, BANDS + 1, dtype=np.uint64))
+            # Without a repeated shingle both signatures are the same, and one is enough.
+            used = np.ones((n_rows, 2), bool)
+            used[:, 1] = np.bincount(row[count > 1], minlength=n_rows) > 0
+            again = used[row, 1]
+            place = np.cumsum(used[:, 1]) - 1
+            bands = np.zeros((n_rows, 2, BANDS), np.uint64)
+            bands[:, 0] = _bands(prob_min_hash(n_rows, row, value, np.ones(len(row))))
+            bands[used[:, 1], 1] = _bands(prob_min_hash(used[:, 1].sum(), place[row[again]], value[again], count[again]))
+            ends = np.cumsum(used.sum(1) * BANDS)
             sets = [np.zeros(n_rows, np.uint64) for _ in range(2)]
             for total, salt in zip(sets, (np.uint64(1), np.uint64(2))):
                 np.add.at(total, row, mix(value + salt))
@@ -108,7 +120,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     "set_a": sets[0].view(np.int64),
                     "set_b": sets[1].view(np.int64),
                     "bands": pa.ListArray.from_arrays(
-                        np.arange(0, n_rows * BANDS + 1, BANDS, dtype=np.int32), bands.view(np.int64).ravel()
+                        np.append(0, ends).astype(np.int32), bands[used].view(np.int64).ravel()
                     ),
                 }
             )

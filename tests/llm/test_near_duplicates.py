@@ -41,6 +41,16 @@ def test_classes_match_brute_force(spark):
     assert kept.columns == docs.columns and kept.count() == len(set(found.values()))
 
 
+def test_copies_that_repeat_a_passage_are_linked(spark):
+    texts = []
+    for i in range(12):
+        text = [f"w{i}x{k}" for k in range(200)]
+        texts += [" ".join(text), " ".join([*text[:50], "changed", *text[51:], *text[-40:] * 19])]
+    docs = spark.createDataFrame([(i, t, 0) for i, t in enumerate(texts)], SCHEMA)
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == _classes(texts) == [i - i % 2 for i in range(len(texts))]
+
+
 def test_signatures_estimate_probability_jaccard():
     texts = [" ".join(f"w{i}" for i in range(a, a + 200)) for a in range(0, 100, 5)]
     _, n, row, value, _ = next(shingles(pa.array(texts)))
