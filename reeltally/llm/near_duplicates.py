@@ -222,9 +222,24 @@ def near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: float = SIMILARITY) -> DataFrame:
-    """``docs`` with one document of each class of near-duplicates.
+    """``docs`` with one row of each class of near-duplicates, the one with the smallest doc_id.
 
-    Most documents stay, so the join is with the few ids that go.
+    Every row counts by itself, so one stays of rows that share a doc_id and a
+    text, and rows without a doc_id are compared like any other.  Most rows
+    stay, so the join is with the few that go.
     """
-    ids = near_duplicates(docs, similarity).where("doc_id is not null").groupBy("doc_id").agg(F.bool_or("kept").alias("kept"))
-    return docs.join(stash(ids.where("not kept").select("doc_id"), "dropped-documents"), "doc_id", "left_anti")
+    # Longer than every column's name, so it is none of them.
+    key = "row" + "_" * max(map(len, docs.columns))
+    # Written once, because numbers given anew could differ.
+    rows = stash(docs.withColumn(key, F.monotonically_increasing_id()), "numbered-documents")
+    classes = near_duplicates(rows.select(F.col(key).alias("doc_id"), "text"), similarity)
+    known = stash(
+        rows.select(key, "doc_id").join(classes.select(F.col("doc_id").alias(key), "class_id"), key), "document-classes"
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnumbered"), "doc_id", F.col(key).alias("row")))
+    stays = (
+        known.groupBy("class_id").agg(first.alias("first"), F.count("*").alias("n")).where("n > 1")
+        .select("class_id", F.col("first.row").alias("stays"))
+    )
+    gone = known.join(stays, "class_id").where(F.col(key) != F.col("stays")).select(key)
+    return rows.join(stash(gone, "dropped-documents"), key, "left_anti").drop(key)

@@ -71,7 +71,9 @@ def test_repeated_rows_and_empty_tables(spark):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
-def test_documents_without_an_id_stay(spark):
-    text = "a b c d e f"
-    docs = spark.createDataFrame([(None, text, 1), (None, "x", 2), (4, text, 3), (5, text, 4)], "doc_id long, text string, kept int")
-    assert sorted(r.kept for r in drop_near_duplicates(docs).collect()) == [1, 2, 3]
+def test_one_row_of_each_class_stays(spark):
+    text, other = "a b c d e f", "g h i j k l"
+    rows = [(None, text, 1), (None, "x", 2), (5, text, 3), (4, text, 4), (4, text, 4), (7, "y", 5), (7, "y", 5)]
+    rows += [(None, other, 6), (None, other, 6), (None, None, 7), (None, "", 8), (7, "z", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, kept int")
+    assert sorted(r.kept for r in drop_near_duplicates(docs).collect()) == [2, 4, 5, 6, 7, 8, 9]
