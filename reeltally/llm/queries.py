@@ -11,13 +11,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.llm.chat_format import chat_digests
+from reeltally.llm.importance_sampling import draw_like_target
 from reeltally.llm.near_duplicates import near_duplicates
 from reeltally.llm.near_vectors import near_vectors
 from reeltally.llm.page_text import extract_pages
 from reeltally.llm.piece_tokens import PieceModel, decode_documents, encode_documents
+from reeltally.llm.posting_lists import nearest_vectors
 from reeltally.llm.quality_rules import judge_quality
 from reeltally.llm.sharding import shard_documents
 from reeltally.llm.source_mix import mix_shares
+from reeltally.llm.token_alignment import TokenizerPair, align_documents
 from reeltally.llm.toxicity import TOXIC_FROM, fit_toxicity, held_out, score_toxicity
 from reeltally.llm.url_filter import judge_urls
 
@@ -31,6 +34,12 @@ def piece_model(tokenizer_dir: str | None = None) -> PieceModel:
     return PieceModel.load(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
 
 
+def tokenizer_pair(tokenizer_dir: str | None = None) -> TokenizerPair:
+    """The 50k byte-level and the 32k piece vocabulary in ``tokenizer_dir``, or in the folder TOKENIZER_DIR."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    return TokenizerPair.load(os.path.join(folder, "byte_bpe_50k.json"), os.path.join(folder, "piece_bpe_32k.model"))
+
+
 def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many words a mix by source weights takes from each document."""
     return mix_shares(table(spark, sf_dir, "documents"))
@@ -94,3 +103,21 @@ def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
         "doc_id", held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def target_sample(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The tenth of the documents that a weighted draw finds most like the benchmark texts."""
+    return draw_like_target(table(spark, sf_dir, "documents"), table(spark, sf_dir, "benchmark"))
+
+
+def vector_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth embedding."""
+    return nearest_vectors(table(spark, sf_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def token_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How two tokenizers' tokens line up in each document, with a digest of the groups."""
+    digest = lambda groups: F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+    return align_documents(table(spark, sf_dir, "documents"), tokenizer_pair(), digest).withColumnRenamed(
+        "groups", "groups_sha256"
+    )

@@ -25,13 +25,13 @@ def shared_folder(spark: SparkSession) -> str:
         return checkpoint_root(spark)
 
 
-def stash(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to a new folder and read it back.
+def stash(df: DataFrame, label: str, **options: str) -> DataFrame:
+    """Write ``df`` to a new folder, with these options of the Parquet writer, and read it back.
 
     The copy survives lost executors, cuts the lineage, and gives the planner
     the table's real size, so small tables are broadcast and large ones are not.
     """
     spark = df.sparkSession
     path = f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return spark.read.schema(df.schema).parquet(path)
