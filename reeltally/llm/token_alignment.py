@@ -15,18 +15,22 @@ from dataclasses import dataclass
 from functools import cached_property
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reeltally.llm.piece_tokens import PieceModel
-from reeltally.llm.stash import stash
+from reeltally.llm.piece_tokens import MARK, PieceModel
+from reeltally.llm.stash import arrow_batches, stash
 
 # How a byte-level vocabulary cuts texts before merging.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Pairs whose counts every task holds, the most frequent ones; the counts of all others are joined.
 PAIRS_HELD = 500_000
-_CHUNK_CHARS = 1_000_000
+# Characters, and tokens of A, that a task works on at once; a longer text is one such piece.
+_CHUNK_CHARS, _CHUNK_TOKENS = 1_000_000, 250_000
+_BATCH_ROWS = 1_000
 
 
 def _byte_of_char() -> dict[str, int]:
@@ -90,12 +94,14 @@ class TokenizerPair:
         self.__dict__.update(state)
 
     def encode(self, text: str) -> tuple[list[int], list[int]]:
-        """Ids of A and of B, or none if either can't give the text back byte by byte."""
-        a, b = self.a.encode_ordinary(" " + text), self.b.encode(text)
-        whole = (" " + text).encode()
-        if not text or self.a.decode_bytes(a) != whole or b"".join(map(self.pieces.__getitem__, b)) != whole:
+        """Ids of A and of B, or none if either can't give the text back byte by byte.
+
+        Both vocabularies keep every byte, but B takes the mark that stands for
+        a space in its pieces for a space.
+        """
+        if not text or MARK in text:
             return [], []
-        return a, b
+        return self.a.encode_ordinary(" " + text), self.b.encode(text)
 
 
 def _runs(sizes: np.ndarray, limit: int) -> Iterator[slice]:
@@ -149,9 +155,9 @@ class Alignment:
     def written(self) -> list[str]:
         """The groups of each text: ``a1,a2|b1;a3|b2,b3`` with ids as decimal numbers."""
         a_last, b_last = self.groups()
-        terminal = np.flatnonzero(self.closed)
-        a_group, b_group = np.searchsorted(terminal, a_last), np.searchsorted(terminal, b_last)
-        a_ahead, b_ahead = (_offsets(np.bincount(g, minlength=len(terminal))) for g in (a_group, b_group))
+        number = np.cumsum(self.closed) - 1
+        a_group, b_group = number[a_last], number[b_last]
+        a_ahead, b_ahead = (_offsets(np.bincount(g, minlength=self.closed.sum())) for g in (a_group, b_group))
         code = np.zeros(len(self.a) + len(self.b), np.int64)
         code[np.arange(len(self.a)) + b_ahead[a_group]] = self.a * 3 + self.closed
         ends = np.append(b_group[1:] != b_group[:-1], True)[: len(self.b)]
@@ -176,9 +182,9 @@ def encode_pairs(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = batch.column("text").fill_null("").to_pylist()
-            for rows in _runs(np.array([len(t) for t in texts]), _CHUNK_CHARS):
-                a, b = zip(*map(pair.encode, texts[rows]))
+            texts = batch.column("text").fill_null("")
+            for rows in _runs(pc.binary_length(texts).to_numpy(), _CHUNK_CHARS):
+                a, b = zip(*map(pair.encode, texts[rows].to_pylist()))
                 ids = pa.list_(pa.int32())
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id")[rows], pa.array(a, ids), pa.array(b, ids)], ["doc_id", "a", "b"]
@@ -189,7 +195,7 @@ def encode_pairs(docs: DataFrame, pair: TokenizerPair) -> DataFrame:
 
 def _alignments(batch: pa.RecordBatch, pair: TokenizerPair) -> Iterator[tuple[slice, Alignment]]:
     a, b = batch.column("a"), batch.column("b")
-    for rows in _runs(a.value_lengths().to_numpy(), _CHUNK_CHARS):
+    for rows in _runs(a.value_lengths().to_numpy(), _CHUNK_TOKENS):
         flat = [x[rows].flatten().to_numpy().astype(np.int64) for x in (a, b)]
         ends = [_offsets(x[rows].value_lengths().to_numpy()) for x in (a, b)]
         yield rows, Alignment(flat[0], ends[0], flat[1], ends[1], pair.lengths)
@@ -231,8 +237,9 @@ def align_documents(
     and returned as often as they come; other columns are ignored.
     """
     tokens = encode_pairs(docs, pair).withColumn("row", F.monotonically_increasing_id())
-    tokens = stash(tokens, "token-pairs", compression="zstd")
-    counts = count_links(tokens, pair)
+    with arrow_batches(docs.sparkSession, _BATCH_ROWS):
+        tokens = stash(tokens, "token-pairs", compression="zstd")
+        counts = count_links(tokens, pair)
     frequent = counts.orderBy(F.desc("n"), "link").limit(held).toPandas().sort_values("link")
     known, known_n, known_best = (frequent[c].to_numpy() for c in ("link", "n", "best"))
     width = len(pair.pieces)
@@ -241,7 +248,7 @@ def align_documents(
         for batch in batches:
             for rows, aligned in _alignments(batch, pair):
                 left, right, start = aligned.links()
-                link, place = np.unique(aligned.a[left] * width + aligned.b[right], return_inverse=True)
+                place, link = pd.factorize(aligned.a[left] * width + aligned.b[right])
                 at = np.searchsorted(known, link)
                 held_here = np.append(known, -1)[at] == link
                 n = np.where(held_here, np.append(known_n, 0)[at], 0)[place]
@@ -262,7 +269,8 @@ def align_documents(
 
     numbers = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     schema = f"row long, doc_id long, {', '.join(f'{c} long' for c in numbers)}, groups string, other array<long>"
-    aligned = stash(tokens.mapInArrow(run, schema).withColumn("groups", keep(F.col("groups"))), "aligned")
+    with arrow_batches(docs.sparkSession, _BATCH_ROWS):
+        aligned = stash(tokens.mapInArrow(run, schema).withColumn("groups", keep(F.col("groups"))), "aligned")
     rare = (
         aligned.select("row", F.explode("other").alias("link")).join(counts, "link")
         .groupBy("row").agg(F.sum("n").alias("more"), F.count_if("best").alias("more_best"))
