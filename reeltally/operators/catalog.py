@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions import handle_key, strip_whitespace
@@ -202,12 +202,29 @@ def unattributed_listed_videos(latest: DataFrame, first: DataFrame) -> DataFrame
     )
 
 
-def uploads_head(directory: DataFrame, items: DataFrame, n: int = 5) -> DataFrame:
-    """The first ``n`` uploads of each known channel's uploads playlist."""
+def uploads_head(directory: DataFrame, listing: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` uploads of each known channel's uploads playlist.
+
+    Positions are those of ``parse_playlist_items``.  Only the first ``n``
+    listings of a playlist are numbered, and each task passes on no more.
+    """
     ups = directory.where(F.col("uploads_playlist_id").isNotNull()).select(
-        "channel_id", "uploads_playlist_id"
+        "channel_id", F.col("uploads_playlist_id").alias("playlist_id")
     )
-    head = items.where(F.col("item_pos") <= n)
-    return ups.join(head, ups.uploads_playlist_id == head.playlist_id).select(
-        "channel_id", "item_pos", "video_id", "video_published_at"
+    order = Window.partitionBy("playlist_id").orderBy("page_no", "item_index", "video_id")
+    head = (
+        listing.withColumn("item_pos", F.row_number().over(order).cast("long")).where(F.col("item_pos") <= n)
+        .groupBy("playlist_id", "video_id").agg(F.min(F.struct("item_pos", "video_published_at")).alias("f"))
+        .select("playlist_id", "video_id", "f.*")
     )
+    return ups.join(head, "playlist_id").select("channel_id", "item_pos", "video_id", "video_published_at")
+
+
+def gone_videos(answers: DataFrame) -> DataFrame:
+    """Ids that the newest page asked for them, or a later one, did not return.
+
+    ``answers`` has video_id, captured_at and returned, as in ``asked_and_returned``.
+    """
+    asked, given = (F.max(F.when(F.col("returned") == r, F.col("captured_at"))) for r in (False, True))
+    last = answers.groupBy("video_id").agg(asked.alias("asked"), given.alias("given"))
+    return last.where(F.col("given").isNull() | (F.col("given") < F.col("asked"))).select("video_id")

@@ -8,11 +8,12 @@ skewed the channels are.  Rankings inside a channel use ``row_number_within``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reeltally.functions import utc_week_start
-from reeltally.operators.ranking import row_number_within
+from reeltally.operators.ranking import counts_below, exact_median, row_number_within
+from reeltally.operators.snapshots import newest_first
 
 
 def daily_view_gain(daily: DataFrame) -> DataFrame:
@@ -84,18 +85,132 @@ def engagement_rates(latest: DataFrame) -> DataFrame:
 AGES = (1, 7, 28)
 
 
-def views_at_age(daily: DataFrame, latest_per_video: DataFrame) -> DataFrame:
-    """Views on the publish date plus 1, 7 and 28 days (UTC dates)."""
-    pub = latest_per_video.select(
-        "video_id", "published_at", F.to_date("published_at").alias("_pub_date")
+def views_at_age(daily: DataFrame) -> DataFrame:
+    """Views on the publish date plus 1, 7 and 28 days (UTC dates).
+
+    The publish time and the channel are those of the video's latest row, which
+    is always among the de-duplicated ones.
+    """
+    latest = Window.partitionBy("video_id").orderBy(*newest_first())
+    rows = daily.select(
+        "video_id", "data_capture_date", "view_count",
+        F.first("published_at").over(latest).alias("published_at"), F.first("channel_id").over(latest).alias("channel_id"),
+    )
+    age = F.datediff("data_capture_date", F.to_date("published_at"))
+    return rows.where(age >= 0).groupBy("video_id", "published_at", "channel_id").agg(
+        *[F.max(F.when(age == k, F.col("view_count"))).alias(f"views_day_{k}") for k in AGES]
+    )
+
+
+def first_week_ranking(at_age: DataFrame) -> DataFrame:
+    """Each video's views after seven days against those of its channel's other videos."""
+    videos = at_age.where(F.col("views_day_7").isNotNull()).select("video_id", "published_at", "channel_id", "views_day_7")
+    counts = counts_below(videos, ["channel_id"], "views_day_7")
+    medians = exact_median(counts, ["channel_id"], "views_day_7", "channel_median")
+    ranks = counts.withColumn("rank_in_channel", F.col("total") - F.col("below") - F.col("n") + 1)
+    return videos.join(ranks, ["channel_id", "views_day_7"]).join(medians, "channel_id").select(
+        "video_id", "channel_id", "views_day_7", F.col("total").alias("channel_videos"), "channel_median",
+        F.when(F.col("channel_median") != 0, F.col("views_day_7") / F.col("channel_median")).alias("times_median"),
+        "rank_in_channel", "published_at",
+    )
+
+
+def publish_slots(ranking: DataFrame, offset_minutes: int) -> DataFrame:
+    """How videos do against their channel's median, by local weekday (Monday is 1) and hour of publishing."""
+    local = F.col("published_at") + F.make_dt_interval(mins=F.lit(offset_minutes))
+    slots = ranking.where(F.col("times_median").isNotNull()).select(
+        (F.weekday(local) + 1).cast("int").alias("weekday"), F.hour(local).alias("hour"), "channel_id", "times_median"
     )
-    rows = daily.select("video_id", "data_capture_date", "view_count").join(pub, "video_id")
-    age = F.datediff("data_capture_date", "_pub_date")
+    slot = ["weekday", "hour"]
+    # Channels are counted from one row each, so no task keeps a set of them.
+    sizes = slots.groupBy(*slot, "channel_id").agg(F.count(F.lit(1)).alias("n")).groupBy(*slot).agg(
+        F.sum("n").alias("videos"), F.count(F.lit(1)).alias("channels")
+    )
+    return sizes.join(exact_median(counts_below(slots, slot, "times_median"), slot, "times_median", "typical_result"), slot)
+
+
+def catalogue_standing_daily(daily: DataFrame) -> DataFrame:
+    """Per channel and calendar day, the sums of its videos' last known counters.
+
+    A capture adds the video's new values to its channel and takes the old ones
+    from the channel it was in before; running sums of these changes give every
+    day's standing without a row per video and day.
+    """
+    values = ["videos", "views", "likes", "comments"]
+    rows = daily.select(
+        "video_id", "data_capture_date", "channel_id", F.lit(1).cast("long").alias("videos"),
+        F.col("view_count").alias("views"), F.col("like_count").alias("likes"), F.col("comment_count").alias("comments"),
+    )
+    before = F.lag(F.struct("channel_id", *values)).over(Window.partitionBy("video_id").orderBy("data_capture_date"))
+    moves = rows.withColumn("old", before).select(
+        "data_capture_date",
+        F.explode(F.array(
+            F.struct("channel_id", *values),
+            F.struct(F.col("old.channel_id").alias("channel_id"), *[(-F.col(f"old.{v}")).alias(v) for v in values]),
+        )).alias("m"),
+    ).where(F.col("m.channel_id").isNotNull())
+    by_day = moves.groupBy("m.channel_id", "data_capture_date").agg(*[F.sum(f"m.{v}").alias(v) for v in values])
+    # At most one row per calendar day, however large the channel.
+    days = Window.partitionBy("channel_id").orderBy("data_capture_date")
+    end = F.date_add(F.col("end"), 1)
+    last = daily.agg(F.max("data_capture_date").alias("end"))
     return (
-        rows.where(age >= 0)
-        .groupBy("video_id", "published_at")
-        .agg(
-            *[F.max(F.when(age == k, F.col("view_count"))).alias(f"views_day_{k}") for k in AGES],
+        by_day.join(F.broadcast(last), F.col("data_capture_date") <= F.col("end"))
+        .select(
+            "channel_id", *[F.sum(v).over(days).alias(v) for v in values],
+            F.sequence("data_capture_date", F.date_sub(F.coalesce(F.lead("data_capture_date").over(days), end), 1)).alias("d"),
+        )
+        .select("channel_id", F.explode("d").alias("as_of_date"), *values)
+    )
+
+
+VERSIONED = ["video_title", "channel_id", "channel_name", "playlist_id", "playlist_name", "video_duration_seconds"]
+
+
+def video_versions(daily: DataFrame) -> DataFrame:
+    """Unbroken series of captures with equal descriptive data, and when each held."""
+    w = Window.partitionBy("video_id").orderBy("data_capture_date")
+    now = F.struct(*VERSIONED)
+    rows = daily.select(
+        "video_id", "data_capture_date", *VERSIONED, F.row_number().over(w).alias("_n"),
+        F.count(F.lit(1)).over(Window.partitionBy("video_id")).alias("_rows"),
+        now.eqNullSafe(F.lag(now).over(w)).alias("_same"),
+    )
+    following = F.coalesce(F.lead("_n").over(w), F.col("_rows") + 1)
+    return rows.where(~F.col("_same")).select(
+        "video_id", F.col("data_capture_date").alias("valid_from"), F.lead("data_capture_date").over(w).alias("valid_to"),
+        *VERSIONED, (following - F.col("_n")).cast("long").alias("captures"),
+    )
+
+
+def dashboard_rows(snapshots: DataFrame, daily: DataFrame) -> DataFrame:
+    """Per video: current counters, gains over one and seven days, and the current names of channel and playlist."""
+    stamp = "data_capture_timestamp_utc"
+
+    def current(of: str, name: str) -> DataFrame:
+        newest = F.max(F.struct(stamp, name))[name]
+        return snapshots.where(F.col(of).isNotNull()).groupBy(of).agg(newest.alias(name))
+
+    latest = Window.partitionBy("video_id").orderBy(*newest_first())
+    rows = daily.withColumn("_place", F.row_number().over(latest)).withColumn(
+        "last_captured", F.first("data_capture_date").over(latest)
+    )
+
+    def earlier(days: int) -> Column:
+        old = F.col("data_capture_date") <= F.date_sub("last_captured", days)
+        return F.max_by(F.when(old, F.col("view_count")), F.when(old, F.col("data_capture_date")))
+
+    kept = ["video_title", "channel_id", "playlist_id", "published_at", "video_duration_seconds", "view_count", "like_count", "comment_count"]
+    videos = rows.groupBy("video_id", "last_captured").agg(
+        F.max(F.when(F.col("_place") == 1, F.struct(*kept))).alias("v"), earlier(1).alias("_day"), earlier(7).alias("_week")
+    ).select("video_id", "v.*", "last_captured", "_day", "_week")
+    return (
+        videos.join(current("channel_id", "channel_name"), "channel_id")
+        .join(current("playlist_id", "playlist_name"), "playlist_id", "left")
+        .select(
+            "video_id", "video_title", "channel_id", "channel_name", "playlist_id", "playlist_name", "published_at",
+            "video_duration_seconds", "view_count", "like_count", "comment_count", "last_captured",
+            (F.col("view_count") - F.col("_day")).alias("gained_1_day"), (F.col("view_count") - F.col("_week")).alias("gained_7_days"),
         )
     )
 

@@ -64,3 +64,34 @@ def row_number_within(
         .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
         .drop("_bucket", "_local", "_offset")
     )
+
+
+def counts_below(df: DataFrame, groups: list[str], value: str) -> DataFrame:
+    """(groups, value, n, below, total): how often each value occurs, and how many smaller ones there are.
+
+    ``value`` is a number that is not negative.  Equal values are counted before
+    any shuffle; running sums go through ranges of values of about equal ratio,
+    so a group of any size is spread over many tasks.
+    """
+    part = F.floor(F.ln(F.col(value).cast("double") + 1) * 64).alias("_part")
+    counts = df.groupBy(*groups, value, part).agg(F.count(F.lit(1)).alias("n"))
+    parts = counts.groupBy(*groups, "_part").agg(F.sum("n").alias("_n"))
+    rising = Window.partitionBy(*groups).orderBy("_part")
+    parts = parts.select(
+        *groups, "_part", (F.sum("_n").over(rising) - F.col("_n")).alias("_ahead"),
+        F.sum("_n").over(Window.partitionBy(*groups)).alias("total"),
+    )
+    inside = Window.partitionBy(*groups, "_part").orderBy(value)
+    return counts.join(parts, [*groups, "_part"]).select(
+        *groups, value, "n", (F.col("_ahead") + F.sum("n").over(inside) - F.col("n")).alias("below"), "total"
+    )
+
+
+def exact_median(counts: DataFrame, groups: list[str], value: str, name: str) -> DataFrame:
+    """Median per group from the result of ``counts_below``; the mean of the two middle values of an even number."""
+
+    def at(place: Column) -> Column:
+        return F.max(F.when((F.col("below") < place) & (place <= F.col("below") + F.col("n")), F.col(value)))
+
+    low, high = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    return counts.groupBy(*groups).agg(((at(low) + at(high)) / 2).cast("double").alias(name))

@@ -101,6 +101,17 @@ def run_summary(landing, quarantine: DataFrame, video_items: DataFrame) -> DataF
     )
 
 
+def run_durations(fetch_runs: DataFrame, run_ends: DataFrame) -> DataFrame:
+    """How long each run took; one without an end has stalled if a run of its job started later."""
+    newest = fetch_runs.groupBy("job").agg(F.max("started_at").alias("newest"))
+    taken = F.floor((F.unix_micros("finished_at") - F.unix_micros("started_at")) / 1_000_000)
+    state = F.when(F.col("finished_at").isNotNull(), "finished").when(F.col("started_at") < F.col("newest"), "stalled")
+    return fetch_runs.join(run_ends, "run_id", "left").join(newest, "job").select(
+        "run_id", "job", "started_at", "finished_at", taken.cast("long").alias("duration_seconds"),
+        state.otherwise("running").alias("state"),
+    )
+
+
 def refresh_coverage(
     fetch_runs: DataFrame, video_pages: DataFrame, video_items: DataFrame
 ) -> DataFrame:

@@ -71,10 +71,13 @@ def new_videos(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
 
 
 def ingest_playlist_map(landing: Landing, snapshots: DataFrame, run: Run,
-                        m: DataFrame | None = None) -> DataFrame:
-    """First own playlist among memberships published at or after the channel's mark."""
+                        m: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+    """First own playlist among memberships published at or after the channel's mark.
+
+    ``only`` restricts the map to some videos before anything is grouped.
+    """
     m = marks(landing, snapshots, run) if m is None else m
-    members = views.memberships(landing, views.playlist_items(landing, positions=False))
+    members = views.memberships(landing, views.playlist_items(landing, positions=False, only=only))
     return catalog.playlist_map_since(members, m)
 
 
@@ -84,7 +87,7 @@ def ingest_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFrame:
     items = views.run_video_items(landing, run.run_id).drop("channel_id", "channel_name")
     found = _found(landing, run, m, items).drop("mark")
     names = catalog.channel_titles_of_run(views.channels(landing), run.run_id)
-    pl = ingest_playlist_map(landing, snapshots, run, m)
+    pl = ingest_playlist_map(landing, snapshots, run, m, only=items)
     rows = _named(_one_per_video(found), names).join(pl, ["channel_id", "video_id"], "left")
     return snapshot_rows(rows)
 
@@ -113,7 +116,8 @@ def backfill_batch(landing: Landing, snapshots: DataFrame, run: Run) -> DataFram
     missing = missing_videos(landing, snapshots, items).select("channel_id", "video_id")
     details = views.run_video_items(landing, run.run_id).drop("channel_id", "channel_name")
     names = catalog.channel_titles_of_run(views.channels(landing), run.run_id)
-    first = catalog.first_playlist(views.memberships(landing, items))
+    listed = views.playlist_items(landing, positions=False, only=details)
+    first = catalog.first_playlist(views.memberships(landing, listed))
     rows = _one_per_video(missing.join(details, "video_id"))
     rows = _named(rows, names).join(first, ["channel_id", "video_id"], "left")
     return snapshot_rows(rows)

@@ -10,6 +10,9 @@
 * ``compact_snapshots``: replaces the table by its de-duplicated self.
 * ``merge_landed_pages``: folds every landed video-details page in, keeping the
   newest capture per key.
+* ``remove_gone_videos``: deletes all rows of videos that the source no longer returns.
+* ``restore_snapshots``: puts the table back as it was at a moment, by its change log.
+* ``publish_dashboard``: replaces the table behind the dashboard.
 * ``daily_cycle``: ingest, refresh and backfill in order on one table.
 
 Each job stages its batch under its own per-run folder, rewrites only the
@@ -21,20 +24,24 @@ from __future__ import annotations
 
 import logging
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from reeltally.functions import parse_instant
 from reeltally.operators import catalog
+from reeltally.operators.changes import undo_changes
 from reeltally.operators.merge import fold_newest, one_row_per_key, upsert
+from reeltally.operators.metrics import dashboard_rows
 from reeltally.operators.runs import Run, require_run
 from reeltally.operators.snapshots import dedupe_daily, latest_snapshot_per_video
 from reeltally.plans import batches, views
-from reeltally.plans.table import SnapshotTable, batch_dates
+from reeltally.plans.table import SnapshotTable, batch_dates, replace_table
 from reeltally.schemas import SNAPSHOT_KEY
 from reeltally.session import checkpoint_root
 from reeltally.sources import pages
-from reeltally.sources.tables import Landing
+from reeltally.sources.tables import Landing, stored_snapshots
 
 log = logging.getLogger(__name__)
 
@@ -58,8 +65,11 @@ def _merge(table: SnapshotTable, batch: DataFrame, folder: str, rule: str) -> in
     staged, n = table.stage(one_row_per_key(batch), f"{folder}/batch")
     if n == 0:
         return 0
-    stored = table.read_dates(batch_dates(staged))
-    merged = upsert(stored, staged) if rule == "upsert" else fold_newest(stored, staged)
+    dates = batch_dates(staged)
+    if rule == "upsert":
+        merged = upsert(table.read_dates(dates), staged)
+    else:
+        merged = fold_newest(table.read_dates(dates, marked=True), staged)
     table.change(replace=merged)
     return n
 
@@ -117,7 +127,7 @@ def backfill_missing(
         log.info("backfill run %s: nothing missing", run.run_id)
         return table.read()
     table.change(replace=compacted(table), append=staged)
-    log.info("backfill run %s: %d rows appended", run.run_id, n)
+    log.info("backfill run %s: %d rows appended, %d rows in the table", run.run_id, n, table.count())
     return table.read()
 
 
@@ -185,6 +195,48 @@ def merge_landed_pages(landing: Landing, table_path: str, staging_root: str | No
     return table.read()
 
 
+def remove_gone_videos(landing: Landing, table_path: str, staging_root: str | None = None) -> DataFrame:
+    """Delete every row of videos that the newest reply about them did not return.
+
+    Only capture dates with such rows are written, and nothing if there are none.
+    """
+    table = SnapshotTable(landing.spark, table_path)
+    folder = _run_folder(landing.spark, staging_root, "gone", None)
+    # Written once: finding the dates and removing the rows both read the ids.
+    catalog.gone_videos(pages.asked_and_returned(landing.video_pages)).write.mode("errorifexists").parquet(f"{folder}/ids")
+    gone = landing.spark.read.schema("video_id string").parquet(f"{folder}/ids")
+    dates = batch_dates(table.read(marked=True).join(gone, "video_id", "left_semi"))
+    if dates:
+        table.change(replace=table.read_dates(dates, marked=True).join(gone, "video_id", "left_anti"), emptied=dates)
+    log.info("gone videos: %d capture dates rewritten", len(dates))
+    return table.read()
+
+
+def restore_snapshots(landing: Landing, table_path: str, restore_at: datetime) -> DataFrame:
+    """Undo every logged change later than ``restore_at`` (in UTC if it names no zone).
+
+    The table must hold what the export in the landing area holds; the log tells
+    rows apart by their stored text, which only the export keeps.  Only capture
+    dates that later changes touched are read and written, in one step.
+    """
+    table = SnapshotTable(landing.spark, table_path)
+    moment = restore_at if restore_at.tzinfo else restore_at.replace(tzinfo=timezone.utc)
+    later = landing.table("snapshot_changes").where(F.col("changed_at") > F.lit(moment))
+    dates = batch_dates(later)
+    if dates:
+        stored = stored_snapshots(landing.spark, landing.snapshot_export_path).where(F.col("data_capture_date").isin(dates))
+        rows = undo_changes(stored, later).withColumn("published_at", parse_instant("published_at", "published_at"))
+        table.change(replace=rows, emptied=dates)
+    log.info("restored to %s: %d capture dates rewritten", moment, len(dates))
+    return table.read()
+
+
+def publish_dashboard(landing: Landing, path: str) -> DataFrame:
+    """Replace the dashboard's table at ``path`` as a whole; readers see the old rows or the new ones."""
+    snapshots = landing.snapshots()
+    return replace_table(dashboard_rows(snapshots, dedupe_daily(snapshots)), path)
+
+
 def daily_cycle(landing: Landing, table_path: str, staging_root: str | None = None) -> DataFrame:
     """Ingest, then refresh, then backfill; each reads the table the previous one wrote."""
     ingest_daily(landing, table_path, staging_root)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reeltally.functions import duration_seconds, duration_supported
-from reeltally.operators import catalog, forecast, history, metrics, runs
+from reeltally.operators import audits, catalog, changes, forecast, history, metrics, runs, titles
 from reeltally.operators.snapshots import dedupe_daily as _dedupe
 from reeltally.operators.snapshots import latest_snapshot_per_video as _latest
 from reeltally.plans import batches, views
@@ -78,8 +78,55 @@ def engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def views_at_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    snaps = typed_snapshots(spark, data_dir)
-    return metrics.views_at_age(_dedupe(snaps), _latest(snaps))
+    return metrics.views_at_age(dedupe_daily(spark, data_dir)).drop("channel_id")
+
+
+def first_week_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.first_week_ranking(metrics.views_at_age(dedupe_daily(spark, data_dir))).drop("published_at")
+
+
+def publish_slots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Slots in India's time, where the channels' viewers are."""
+    ranking = metrics.first_week_ranking(metrics.views_at_age(dedupe_daily(spark, data_dir)))
+    return metrics.publish_slots(ranking, offset_minutes=330)
+
+
+def catalogue_standing_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.catalogue_standing_daily(dedupe_daily(spark, data_dir))
+
+
+def video_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.video_versions(dedupe_daily(spark, data_dir))
+
+
+def title_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    return titles.title_words(latest_snapshot_per_video(spark, data_dir))
+
+
+def captures_against_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = _landing(spark, data_dir)
+    return audits.captures_against_pages(landing.snapshots(), views.video_items(landing))
+
+
+def lost_captures(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = _landing(spark, data_dir)
+    return audits.lost_captures(landing.video_pages, landing.snapshots())
+
+
+def candidate_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = _landing(spark, data_dir)
+    stored = stored_snapshots(spark, landing.snapshot_export_path)
+    return changes.candidate_coverage(stored, landing.table("snapshot_changes"), landing.fetch_runs, landing.video_pages)
+
+
+def table_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = _landing(spark, data_dir)
+    return changes.table_change_report(landing.table("snapshot_changes"), landing.fetch_runs)
+
+
+def run_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    landing = _landing(spark, data_dir)
+    return runs.run_durations(landing.fetch_runs, landing.table("run_ends"))
 
 
 def playlist_performance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -278,25 +325,22 @@ def first_playlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def uploads_head(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = _landing(spark, data_dir)
-    return catalog.uploads_head(views.directory(landing), views.playlist_items(landing))
+    listing = pages.parse_playlist_item_listing(landing.playlist_item_pages)
+    return catalog.uploads_head(views.directory(landing), listing)
 
 
 def uploads_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Newest captured details of every uploads-playlist video, labelled 'Uploads'."""
     landing = _landing(spark, data_dir)
     ups = views.directory(landing).where(F.col("uploads_playlist_id").isNotNull())
-    items = views.playlist_items(landing)
+    items = views.playlist_items(landing, positions=False)
     listed = (
         ups.join(items, ups.uploads_playlist_id == items.playlist_id)
         .groupBy("video_id")
         .agg(F.min("uploads_playlist_id").alias("playlist_id"))
     )
-    details = views.video_items(landing)
-    newest = views.first_per_group(
-        details.join(listed, "video_id"), ["video_id"],
-        [F.col("captured_at").desc(), F.col("page_id").desc(), F.col("item_index").desc()],
-    )
-    return batches.snapshot_rows(newest.withColumn("playlist_name", F.lit("Uploads")))
+    details = views.video_items(landing).join(listed, "video_id")
+    return _latest(batches.snapshot_rows(details.withColumn("playlist_name", F.lit("Uploads"))))
 
 
 # Catalogue checks -----------------------------------------------------------------

@@ -23,9 +23,14 @@ def playlists(landing: Landing) -> DataFrame:
     return catalog.parse_playlists(pages.parse_playlist_listing(landing.playlist_pages))
 
 
-def playlist_items(landing: Landing, positions: bool = True) -> DataFrame:
-    """Listed (playlist, video) pairs; ``positions=False`` skips the numbering."""
+def playlist_items(landing: Landing, positions: bool = True, only: DataFrame | None = None) -> DataFrame:
+    """Listed (playlist, video) pairs; ``positions=False`` skips the numbering.
+
+    ``only`` names the videos whose listings are wanted; positions need all of them.
+    """
     listing = pages.parse_playlist_item_listing(landing.playlist_item_pages)
+    if only is not None:
+        listing = listing.join(only.select("video_id").distinct(), "video_id", "left_semi")
     if positions:
         return catalog.parse_playlist_items(listing)
     return catalog.first_listings(listing)

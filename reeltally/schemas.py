@@ -55,11 +55,20 @@ SNAPSHOT = _struct(
     ("video_duration_seconds", L), ("like_count", L), ("view_count", L),
     ("comment_count", L), ("data_capture_date", D), ("data_capture_timestamp_utc", TS),
 )
+# Stored beside a row that a fold of landed pages wrote; absent from all others.
+FROM_PAGE = "from_page"
+MARKED_SNAPSHOT = T.StructType([*SNAPSHOT.fields, T.StructField(FROM_PAGE, T.BooleanType(), True)])
 SNAPSHOT_COLUMNS = [f.name for f in SNAPSHOT.fields]
 SNAPSHOT_KEY = ["video_id", "data_capture_date"]
 # The columns a merge overwrites on a key match.
 SNAPSHOT_VALUE_COLUMNS = [c for c in SNAPSHOT_COLUMNS if c not in SNAPSHOT_KEY]
 
+RUN_ENDS = _struct(("run_id", L), ("finished_at", TS))
+# One row per row put into the exported table or taken out of it.
+SNAPSHOT_CHANGES = T.StructType([
+    *_struct(("change_id", L), ("run_id", L), ("changed_at", TS), ("change", S)).fields, *SNAPSHOT_EXPORT.fields,
+])
+
 LANDED = {
     "video_pages": VIDEO_PAGES,
     "playlist_item_pages": PLAYLIST_ITEM_PAGES,
@@ -68,6 +77,8 @@ LANDED = {
     "channel_pages": CHANNEL_PAGES,
     "tracked_channels": TRACKED_CHANNELS,
     "fetch_runs": FETCH_RUNS,
+    "run_ends": RUN_ENDS,
+    "snapshot_changes": SNAPSHOT_CHANGES,
     "daily_metrics": SNAPSHOT_EXPORT,
 }
 

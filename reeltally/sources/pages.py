@@ -32,18 +32,29 @@ def parse_body(body: Column, source: str) -> Column:
 
 
 def is_json(body: Column) -> Column:
-    """True for one JSON value with nothing after it."""
-    one = F.coalesce(F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1, F.lit(False))
-    # The length is known at the closing bracket, so text behind a stray one needs its own check.
-    text = F.trim(F.translate(body, "\t\r\n", "   "))
-    return one & (~text.startswith("{") | text.endswith("}"))
+    """True for one JSON value with nothing after it.
+
+    The value has to be whole as the only element of an array, and as a member
+    of an object with another member behind it: text after the value can close
+    one of the two, but not both.
+    """
+    alone = F.json_array_length(F.concat(F.lit("["), body, F.lit("]"))) == 1
+    followed = F.get_json_object(F.concat(F.lit('{"a":'), body, F.lit(',"z":1}')), "$.z") == "1"
+    return F.coalesce(alone & followed, F.lit(False))
+
+
+def has_error(body: Column) -> Column:
+    """True for an object with an ``error`` member, whatever its value."""
+    # Keys are listed only where the name can occur, plainly or escaped.
+    named = body.rlike(r'"error"|\\u00')
+    return F.coalesce(named & F.array_contains(F.json_object_keys(body), "error"), F.lit(False))
 
 
 def unusable_reason(body: Column) -> Column:
     """NULL for a usable page, else the first matching quarantine reason."""
     return (
         F.when(~is_json(body) | body.isNull(), "malformed")
-        .when(F.array_contains(F.json_object_keys(body), "error"), "error")
+        .when(has_error(body), "error")
         .when(F.json_array_length(F.get_json_object(body, "$.items")).isNull(), "no_items")
     )
 
@@ -60,7 +71,7 @@ def page_items(pages: DataFrame, source: str) -> DataFrame:
     pages would make the optimizer copy the parse into it.
     """
     parsed = pages.withColumn("parsed", parse_body(F.col("body"), source))
-    usable = F.col("parsed.items").isNotNull() & F.col("parsed.error").isNull() & is_json(F.col("body"))
+    usable = F.col("parsed.items").isNotNull() & ~has_error(F.col("body")) & is_json(F.col("body"))
     kept = [c for c in pages.columns if c != "body"]
     return parsed.select(
         *kept, F.posexplode_outer(F.when(usable, F.col("parsed.items"))).alias("item_index", "item")
@@ -127,6 +138,21 @@ def parse_video_pages(video_pages: DataFrame, collapse_redeliveries: bool = True
     )
 
 
+def asked_and_returned(video_pages: DataFrame) -> DataFrame:
+    """(video_id, captured_at, returned): ids that usable pages were asked for, and ids they returned."""
+    parsed = video_pages.select("captured_at", "requested_ids", "body").withColumn(
+        "parsed", parse_body(F.col("body"), "video_pages")
+    )
+    usable = F.col("parsed.items").isNotNull() & ~has_error(F.col("body")) & is_json(F.col("body"))
+    asked = F.transform(F.col("requested_ids"), lambda i: F.struct(i.alias("video_id"), F.lit(False).alias("returned")))
+    given = F.transform(F.col("parsed.items"), lambda i: F.struct(i["id"].alias("video_id"), F.lit(True).alias("returned")))
+    both = F.concat(F.coalesce(asked, F.array().cast("array<struct<video_id:string,returned:boolean>>")), given)
+    return (
+        parsed.select("captured_at", F.explode(F.when(usable, both)).alias("v"))
+        .select("v.video_id", "captured_at", "v.returned").where(F.col("video_id").isNotNull())
+    )
+
+
 def video_items_raw(video_pages: DataFrame) -> DataFrame:
     """Items of usable video pages with the raw duration text (no conversion)."""
     items = page_items(video_pages.select("page_id", "run_id", "body"), "video_pages")
@@ -136,7 +162,8 @@ def video_items_raw(video_pages: DataFrame) -> DataFrame:
 def parse_channel_pages(channel_pages: DataFrame) -> DataFrame:
     """One row per channel lookup with the channel returned by its first item, if any."""
     parsed = channel_pages.withColumn("parsed", parse_body(F.col("body"), "channel_pages"))
-    first = F.when(is_json(F.col("body")), F.get(F.col("parsed.items"), 0))
+    usable = is_json(F.col("body")) & ~has_error(F.col("body"))
+    first = F.when(usable, F.get(F.col("parsed.items"), 0))
     return parsed.select(
         "page_id", "run_id", "fetched_at", "request_id", "request_handle",
         first["id"].alias("channel_id"),

@@ -98,24 +98,25 @@ def typed_snapshots(spark: SparkSession, path: str) -> DataFrame:
     return raw.withColumn("published_at", parse_instant("published_at", "published_at"))
 
 
-def read_snapshot_table(spark: SparkSession, table_path: str) -> DataFrame:
+def read_snapshot_table(spark: SparkSession, table_path: str, marked: bool = False) -> DataFrame:
     """Scan of the snapshot table as the jobs last left it (typed, partitioned by date).
 
-    A missing table reads as empty, which lets the first write create it.
+    A missing table reads as empty, which lets the first write create it.  With
+    ``marked``, the rows carry FROM_PAGE: whether a fold of landed pages wrote them.
     """
     use_utc(spark)
+    schema = schemas.MARKED_SNAPSHOT if marked else schemas.SNAPSHOT
     parts = current_parts(spark, table_path)
     if not parts:
-        return empty_snapshots(spark)
+        return spark.createDataFrame([], schema)
     folders = [
         f"{table_path}/{write}/data_capture_date={date}" for date, writes in parts.items() for write in writes
     ]
-    df = spark.read.schema(schemas.SNAPSHOT).option("basePath", table_path).parquet(*folders)
-    return df.select(*schemas.SNAPSHOT_COLUMNS)
+    df = spark.read.schema(schema).option("basePath", table_path).parquet(*folders)
+    return df.select(*schema.names)
 
 
-def snapshot_columns(df: DataFrame) -> DataFrame:
+def snapshot_columns(df: DataFrame, marked: bool = False) -> DataFrame:
     """Project to the snapshot row in its column order and types."""
-    return df.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schemas.SNAPSHOT.fields]
-    )
+    schema = schemas.MARKED_SNAPSHOT if marked else schemas.SNAPSHOT
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
