@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +15,8 @@ WORD = r"[\p{L}\p{M}\p{N}]+"
 
 def _composed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("written"), pc.utf8_normalize(batch.column("written"), "NFC")], ["written", "word"]
-        )
+        words = [normalize("NFC", word) for word in batch.column("written").to_pylist()]
+        yield pa.RecordBatch.from_arrays([batch.column("written"), pa.array(words, pa.string())], ["written", "word"])
 
 
 def title_words(latest: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ import pandas as pd
 LANDED_TABLES = [
     "daily_metrics", "video_pages", "playlist_item_pages", "playlist_pages",
     "search_pages", "channel_pages", "tracked_channels", "fetch_runs",
+    "run_ends", "snapshot_changes",
 ]
 
 

@@ -45,13 +45,24 @@ def test_quarantine_reasons(spark):
     assert bad == {(2, "malformed"), (3, "error"), (4, "no_items"), (5, "malformed")}
 
 
-@pytest.mark.parametrize("tail", [" junk", "{}", ",{}", "] x", "}"])
+@pytest.mark.parametrize("tail", [" junk", "{}", ",{}", "] x", "}", "]}", ',"b":2', "]", "}]"])
 def test_text_after_the_reply_makes_a_page_unusable(spark, tail):
     df = video_pages(spark, [(1, json.dumps({"items": [video_item("a")]}) + tail)])
     assert [r["reason"] for r in pages.quarantined_pages(df, "video_pages").collect()] == ["malformed"]
     assert pages.parse_video_pages(df).count() == 0
 
 
+def test_a_page_with_an_error_member_gives_no_rows_whatever_its_value(spark):
+    items = json.dumps([video_item("a")])
+    bodies = ['{"error": null, "items": %s}' % items, '{"\\u0065rror": 0, "items": %s}' % items]
+    df = video_pages(spark, list(enumerate(bodies)))
+    assert [r["reason"] for r in pages.quarantined_pages(df, "video_pages").collect()] == ["error", "error"]
+    assert pages.parse_video_pages(df).count() == pages.asked_and_returned(df).count() == 0
+    titled = {**video_item("a"), "note": {"error": 1}}
+    inner = video_pages(spark, [(1, json.dumps({"items": [titled]}))])
+    assert pages.parse_video_pages(inner).count() == 1
+
+
 def test_an_ill_typed_block_reads_as_absent(spark):
     odd = {**video_item("a"), "statistics": []}
     df = video_pages(spark, [(1, json.dumps({"items": [odd, video_item("b")]}) + "\n")])
