@@ -1,9 +1,10 @@
 """Near-duplicate embeddings by product quantisation.
 
 Vectors are filed in inverted lists around coarse centroids, with their
-residuals coded in subspaces.  Each vector is looked up in every list that can
-hold a vector near enough to it: distances to the coded vectors come from
-tables, and a pair that could be near enough is checked by its exact cosine.
+residuals coded in subspaces.  Each vector is looked up in its closest lists,
+and in every other one that is nearly as close, so a dense group gets as many
+lists as it needs: distances to the coded vectors come from tables, and a pair
+that could be near enough is checked by its exact cosine.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ COSINE = 0.9
 # Vectors the index is fitted on, at most; every vector is indexed.
 SAMPLE = 20_000
 PER_LIST = 32
+# A vector is looked up in this many lists at least, and in all whose centroid
+# has this share of the closest one's cosine.
+PROBES, AS_CLOSE = 24, 0.8
 CODES = 64
 SUBSPACE = 8
 # Indexed vectors, and vectors looked up, in one task's group.
@@ -37,6 +41,7 @@ class VectorIndex:
     centroids: np.ndarray  # lists x dimensions, unit length
     books: np.ndarray  # subspaces x CODES x SUBSPACE
     least: np.ndarray  # the smallest cosine of a list's vectors to its centroid
+    exact: bool = False  # look in every list that can hold a near vector, however far away
 
     def padded(self, x: np.ndarray) -> np.ndarray:
         """Vectors cut into subspaces: rows x subspaces x SUBSPACE."""
@@ -54,15 +59,19 @@ class VectorIndex:
         parts = np.concatenate([b[codes[:, m]] for m, b in enumerate(self.books)], axis=1)
         return self.centroids[home] + parts[:, : self.centroids.shape[1]]
 
-    def within(self, x: np.ndarray, home: np.ndarray, lists: np.ndarray, cosine: float) -> np.ndarray:
-        """Whether each list can hold a vector with this cosine to each of ``x``: rows x lists.
+    def within(self, x: np.ndarray, home: np.ndarray, reach: np.ndarray, lists: np.ndarray, cosine: float) -> np.ndarray:
+        """Whether each of ``x`` is looked up in each list: rows x lists.
 
-        A vector is at least as far from x as the border between their two
-        lists, and no further from its centroid than the list's furthest.
-        Lists before a vector's own are left out: their vectors look in this one.
+        ``reach`` is the cosine to a centroid from which on a list is read.  An
+        exact search goes by bounds instead: a vector is at least as far from x
+        as the border between their two lists, and no further from its centroid
+        than the list's furthest.  Lists before a vector's own are left out:
+        their vectors look in this one.
         """
         own, other = self.centroids[home], self.centroids[lists]
         near = x @ other.T
+        if not self.exact:
+            return (near >= reach[:, None] - ROUNDING) & (lists >= home[:, None])
         apart = np.sqrt(np.maximum((own * own).sum(1)[:, None] + (other * other).sum(1) - 2 * own @ other.T, 0))
         border = (x * own).sum(1)[:, None] - near <= math.sqrt(2 - 2 * cosine) * apart + ROUNDING
         angle = np.arccos(np.clip(self.least[lists], -1, 1)) + math.acos(cosine)
@@ -90,19 +99,22 @@ def fit_index(sample: np.ndarray, total: int) -> VectorIndex:
     centroids = centroids[np.argsort(_order(centroids), kind="stable")]
     subspaces = math.ceil(sample.shape[1] / SUBSPACE)
     index = VectorIndex(centroids, np.zeros((subspaces, 1, SUBSPACE), np.float32), np.full(len(centroids), -1.0))
-    home, _ = _nearest(index, sample)
+    home = _nearest(index, sample)[0]
     parts = index.padded(sample - centroids[home])
     books = [_means(parts[:, m], min(CODES, len(sample)), 6, m) for m in range(subspaces)]
     return replace(index, books=np.stack(books).astype(np.float32))
 
 
-def _nearest(index: VectorIndex, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The list nearest to each vector, and the cosine to its centroid."""
-    home, cosine = np.zeros(len(x), np.int64), np.zeros(len(x), np.float32)
+def _nearest(index: VectorIndex, x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The list nearest to each vector, the cosine to its centroid, and the least one of lists to look in."""
+    home, cosine, reach = np.zeros(len(x), np.int64), np.zeros(len(x), np.float32), np.zeros(len(x), np.float32)
+    last = max(len(index.centroids) - PROBES, 0)
     for i in range(0, len(x), 1024):
         near = x[i : i + 1024] @ index.centroids.T
-        home[i : i + 1024], cosine[i : i + 1024] = near.argmax(1), near.max(1)
-    return home, cosine
+        part = slice(i, i + 1024)
+        home[part], cosine[part] = near.argmax(1), near.max(1)
+        reach[part] = np.minimum(np.partition(near, last, axis=1)[:, last], AS_CLOSE * cosine[part])
+    return home, cosine, reach
 
 
 def _stack(vectors: pd.Series) -> np.ndarray:
@@ -121,9 +133,9 @@ def _file(index: VectorIndex):
         for batch in batches:
             if len(batch):
                 x = _unit(_stack(batch.vector)).astype(np.float32)
-                home, near = _nearest(index, x)
+                home, near, reach = _nearest(index, x)
                 codes = [c.tobytes() for c in index.code(x, home)]
-                yield pd.DataFrame({"id": batch.id, "home": home, "near": near, "code": codes, "vector": batch.vector})
+                yield pd.DataFrame({"id": batch.id, "home": home, "near": near, "reach": reach, "code": codes, "vector": batch.vector})
 
     return run
 
@@ -136,7 +148,8 @@ def _seek(index: VectorIndex, first: np.ndarray, cosine: float):
         for batch in batches:
             for i in range(0, len(batch), 1024):
                 part = batch[i : i + 1024]
-                within = index.within(_unit(_stack(part.vector)).astype(np.float32), part.home.to_numpy(), lists, cosine)
+                x = _unit(_stack(part.vector)).astype(np.float32)
+                within = index.within(x, part.home.to_numpy(), part.reach.to_numpy(), lists, cosine)
                 row, group = np.nonzero(np.logical_or.reduceat(within, first, axis=1))
                 yield pd.DataFrame({"id": part.id.to_numpy()[row], "group": group})
 
@@ -173,11 +186,11 @@ def _search(index: VectorIndex, cosine: float):
             # No vector is further from its code than this, so none within reach is missed.
             slack = np.linalg.norm(y - coded, axis=1) + 1e-4
             length = (coded * coded).sum(1)
-            single = x.astype(np.float32)
+            single, x_reach = x.astype(np.float32), looked.reach.to_numpy()
             parts = index.padded(single)
             for h in np.unique(home):
                 member = np.flatnonzero(home == h)
-                asking = np.flatnonzero(index.within(single, x_home, np.array([h]), cosine)[:, 0])
+                asking = np.flatnonzero(index.within(single, x_home, x_reach, np.array([h]), cosine)[:, 0])
                 for i in range(0, len(asking), 1024):
                     q = asking[i : i + 1024]
                     inner = (x[q] @ index.centroids[h])[:, None].repeat(len(member), 1)
@@ -228,7 +241,7 @@ def _groups(filed: DataFrame, index: VectorIndex, cosine: float) -> DataFrame:
     spread = stash(spread, "vector-groups")
     sizes = np.bincount(group, members)
     first = np.unique(group, return_index=True)[1]
-    seeks = stash(filed.select("id", "home", "vector").mapInPandas(_seek(index, first, cosine), "id long, group int"), "vector-seeks")
+    seeks = stash(filed.select("id", "home", "reach", "vector").mapInPandas(_seek(index, first, cosine), "id long, group int"), "vector-seeks")
     asked = np.zeros(len(sizes), np.int64)
     for g, n in seeks.groupBy("group").count().collect():
         asked[g] = n
@@ -247,7 +260,7 @@ def _groups(filed: DataFrame, index: VectorIndex, cosine: float) -> DataFrame:
         .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("indexed", F.lit(False))
     )
-    columns = ["group", "block", "turn", "indexed", "id", "copies", "home", "code", "vector"]
+    columns = ["group", "block", "turn", "indexed", "id", "copies", "home", "reach", "code", "vector"]
     return indexed.select(columns).unionByName(asking.select(columns))
 
 
@@ -258,14 +271,15 @@ def _order(centroids: np.ndarray) -> np.ndarray:
     return home.astype(np.int64)
 
 
-def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
+def near_vectors(embeddings: DataFrame, cosine: float = COSINE, exact: bool = False) -> DataFrame:
     """Links between all rows of ``embeddings`` (vec_id, embedding) with at least this cosine.
 
     Returns vec_id, n_links (other vectors linked directly), component_id (the
     smallest vec_id reachable by links) and kept, true for one vector of each
     component.  Vectors that are null, empty, zero, or hold null or non-finite
     numbers have no links, and only vectors of equal length are compared.
-    Equal vectors are looked up as one.
+    Equal vectors are looked up as one.  Nearly all links are found; ``exact``
+    finds every one, in a time that can grow with the square of the table.
     """
     values = F.col("embedding").cast("array<double>")
     fine = (F.size(values) > 0) & F.forall(values, lambda v: v.isNotNull() & ~F.isnan(v) & (F.abs(v) != float("inf")))
@@ -275,7 +289,7 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     distinct = stash(
         rows.where("vector is not null").groupBy("vector").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")), "vectors"
     )
-    found = [_links(distinct.where(F.size("vector") == n), cosine) for (n,) in distinct.select(F.size("vector")).distinct().collect()]
+    found = [_links(distinct.where(F.size("vector") == n), cosine, exact) for (n,) in distinct.select(F.size("vector")).distinct().collect()]
     lone = distinct.select("id", F.col("id").alias("other"), F.lit(0).cast("long").alias("n"))
     links = lone
     for each in found:
@@ -294,18 +308,18 @@ def near_vectors(embeddings: DataFrame, cosine: float = COSINE) -> DataFrame:
     )
 
 
-def _links(distinct: DataFrame, cosine: float) -> DataFrame:
+def _links(distinct: DataFrame, cosine: float, exact: bool) -> DataFrame:
     """(id, other, n): connections, and links to count for ``id``, of distinct vectors of one length."""
     total = distinct.count()
     sample = distinct.orderBy(F.xxhash64("id")).limit(SAMPLE).select("vector").toPandas()
     index = fit_index(_unit(_stack(sample.vector)).astype(np.float32), total)
-    schema = "id long, home int, near float, code binary, vector array<double>"
+    schema = "id long, home int, near float, reach float, code binary, vector array<double>"
     filed = distinct.select("id", "vector").mapInPandas(_file(index), schema)
     filed = stash(filed.join(distinct.select("id", "copies"), "id"), "filed-vectors")
     least = index.least.copy()
     for home, near in filed.groupBy("home").agg(F.min("near")).collect():
         least[home] = near
-    index = replace(index, least=least)
+    index = replace(index, least=least, exact=exact)
     return (
         _groups(filed, index, cosine).groupBy("group", "block", "turn")
         .applyInPandas(_search(index, cosine), "id long, other long, n long")

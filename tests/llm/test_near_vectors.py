@@ -1,4 +1,5 @@
 import numpy as np
+import pytest
 
 from reeltally.llm.near_vectors import near_vectors
 
@@ -37,11 +38,12 @@ def test_links_and_components_match_brute_force(spark):
         assert row.kept == (row.component_id == i)
 
 
-def test_every_link_of_a_dense_group_is_found(spark):
+@pytest.mark.parametrize("exact", [False, True])
+def test_every_link_of_a_dense_group_is_found(spark, exact):
     rng = np.random.default_rng(7)
     rows = np.concatenate([rng.normal(size=24) + rng.normal(size=(1_500, 24)) * 0.15, rng.normal(size=(300, 24))])
     vectors = [(i, [float(x) for x in v]) for i, v in enumerate(rows)]
-    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>")).collect()}
+    found = {r.vec_id: (r.n_links, r.component_id) for r in near_vectors(spark.createDataFrame(vectors, "vec_id long, embedding array<double>"), exact=exact).collect()}
     assert found == _brute_force(vectors)
 
 
