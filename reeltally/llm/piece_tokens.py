@@ -12,7 +12,7 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -94,6 +94,9 @@ class _Merges:
                 if c not in symbols:
                     symbols[c] = self.width
                     self.width += 1
+        # Characters that stand side by side in some piece; no merge reaches across any others.
+        beside = {symbols[a] * self.width + symbols[b] for i in normal for a, b in pairwise(model.pieces[i])}
+        self.beside = np.array(sorted(beside), np.int64)
         order = np.unique([-model.scores[i] for i in normal], return_inverse=True)[1]
         rank = dict(zip(normal, order.tolist()))
         shared = np.bincount(order) > 1
@@ -136,8 +139,14 @@ class _Merges:
     def encode(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all words in one array, and the number of ids of each word."""
         char = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
-        word = np.repeat(np.arange(len(words)), [len(w) for w in words])
+        whole = np.repeat(np.arange(len(words)), [len(w) for w in words])
         symbol = self.symbol_of[char]
+        key = symbol[:-1].astype(np.int64) * self.width + symbol[1:]
+        at = np.minimum(np.searchsorted(self.beside, key), len(self.beside) - 1)
+        joined = (self.beside[at] == key) & (symbol[:-1] >= 0) & (symbol[1:] >= 0) & (whole[1:] == whole[:-1])
+        # Each part of a word that merges by itself counts as a word from here on.
+        word = np.concatenate([[0], np.cumsum(~joined)]) if len(symbol) else whole
+        home = whole[np.flatnonzero(np.append(True, ~joined))] if len(symbol) else whole
         # Characters without a symbol never merge; they are kept as negative numbers.
         symbol = np.where(symbol < 0, -1 - char.astype(np.int64), symbol)
         done: list[tuple[np.ndarray, np.ndarray]] = []
@@ -172,7 +181,7 @@ class _Merges:
             return np.zeros(0, np.int32), np.zeros(len(words), np.int64)
         symbol, word = (np.concatenate(x) for x in zip(*done))
         order = np.argsort(word, kind="stable")
-        return self._with_bytes(symbol[order], word[order], len(words))
+        return self._with_bytes(symbol[order], home[word[order]], len(words))
 
     def _with_bytes(self, symbol: np.ndarray, word: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray]:
         """Replace characters that are no piece by the ids of their UTF-8 bytes."""

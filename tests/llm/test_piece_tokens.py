@@ -1,5 +1,6 @@
 import os
 import random
+import time
 
 import pytest
 
@@ -32,6 +33,23 @@ def test_ids_and_texts_equal_the_library(spark, path):
     assert encode_documents(docs.limit(0), model).count() == 0
 
 
+# Made up: a million characters without a space.
+UNBROKEN = {
+    "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "digits": "0123456789",
+    "letters": "abcdefghijklmnopqrstuvwxyz", "Chinese": "".join(map(chr, range(0x4E00, 0x9FA5))), "one letter": "a",
+}
+
+
+@pytest.mark.parametrize("kind", UNBROKEN)
+def test_long_texts_without_spaces_take_seconds(path, kind):
+    library, encoder = sentencepiece.SentencePieceProcessor(model_file=path), Encoder(PieceModel.load(path))
+    text = "".join(random.Random(3).choices(UNBROKEN[kind], k=1_000_000))
+    start = time.process_time()
+    ids = encoder.encode([text])[0].tolist()
+    assert time.process_time() - start < 60
+    assert ids == library.encode(text)
+
+
 def test_any_ids_decode_like_the_library(path):
     library, model = sentencepiece.SentencePieceProcessor(model_file=path), PieceModel.load(path)
     rng = random.Random(4)
