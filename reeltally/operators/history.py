@@ -87,7 +87,12 @@ def snapshot_count(snapshots: DataFrame) -> DataFrame:
 
 
 def duplicate_keys_report(snapshots: DataFrame) -> DataFrame:
-    """Keys stored more than once: copies, distinct full rows and distinct capture times."""
+    """Keys stored more than once: copies, distinct full rows and distinct capture times.
+
+    Repeated keys are found first, so only their rows are compared in full.
+    """
+    repeated = snapshots.groupBy(*SNAPSHOT_KEY).count().where("count > 1").select(*SNAPSHOT_KEY)
+    snapshots = snapshots.join(repeated, SNAPSHOT_KEY, "left_semi")
     per_row = snapshots.groupBy(*SNAPSHOT_COLUMNS).agg(F.count(F.lit(1)).alias("n"))
     per_ts = per_row.groupBy(*SNAPSHOT_KEY, "data_capture_timestamp_utc").agg(
         F.sum("n").alias("n"), F.count(F.lit(1)).alias("rows")

@@ -12,6 +12,8 @@
   newest capture per key.
 * ``remove_gone_videos``: deletes all rows of videos that the source no longer returns.
 * ``restore_snapshots``: puts the table back as it was at a moment, by its change log.
+* ``restore_and_replay``: restores the table and folds in everything captured since.
+* ``reattribute_playlists``: corrects stored playlists by today's listings.
 * ``publish_dashboard``: replaces the table behind the dashboard.
 * ``daily_cycle``: ingest, refresh and backfill in order on one table.
 
@@ -26,7 +28,7 @@ import logging
 import uuid
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reeltally.functions import parse_instant
@@ -45,6 +47,8 @@ from reeltally.sources.tables import Landing, stored_snapshots
 
 log = logging.getLogger(__name__)
 
+PLAYLIST = ["playlist_id", "playlist_name"]
+
 
 def _run_folder(spark, staging_root: str | None, job: str, run: Run | None) -> str:
     """A fresh folder for one run's staged rows, under the shared staging root.
@@ -212,6 +216,18 @@ def remove_gone_videos(landing: Landing, table_path: str, staging_root: str | No
     return table.read()
 
 
+def _instant(moment: datetime) -> Column:
+    return F.lit(moment if moment.tzinfo else moment.replace(tzinfo=timezone.utc))
+
+
+def _restored(landing: Landing, restore_at: datetime) -> tuple[list, DataFrame]:
+    """Capture dates that later changes touched, and their rows as they were."""
+    later = landing.table("snapshot_changes").where(F.col("changed_at") > _instant(restore_at))
+    dates = batch_dates(later)
+    stored = stored_snapshots(landing.spark, landing.snapshot_export_path).where(F.col("data_capture_date").isin(dates))
+    return dates, undo_changes(stored, later).withColumn("published_at", parse_instant("published_at", "published_at"))
+
+
 def restore_snapshots(landing: Landing, table_path: str, restore_at: datetime) -> DataFrame:
     """Undo every logged change later than ``restore_at`` (in UTC if it names no zone).
 
@@ -220,14 +236,64 @@ def restore_snapshots(landing: Landing, table_path: str, restore_at: datetime) -
     dates that later changes touched are read and written, in one step.
     """
     table = SnapshotTable(landing.spark, table_path)
-    moment = restore_at if restore_at.tzinfo else restore_at.replace(tzinfo=timezone.utc)
-    later = landing.table("snapshot_changes").where(F.col("changed_at") > F.lit(moment))
-    dates = batch_dates(later)
+    dates, rows = _restored(landing, restore_at)
+    if dates:
+        table.change(replace=rows, emptied=dates)
+    log.info("restored to %s: %d capture dates rewritten", restore_at, len(dates))
+    return table.read()
+
+
+def restore_and_replay(
+    landing: Landing, table_path: str, restore_at: datetime, staging_root: str | None, quarantine_path: str
+) -> DataFrame:
+    """Restore the table, then fold in every landed page captured since, in one switch.
+
+    Videos without a restored row get their playlist from today's listings.  The
+    same conditions hold as for ``restore_snapshots``.
+    """
+    spark, table = landing.spark, SnapshotTable(landing.spark, table_path)
+    folder = _run_folder(spark, staging_root, "replay", None)
+    quarantine_video_pages(landing.video_pages, quarantine_path)
+    touched, rows = _restored(landing, restore_at)
+    restored, _ = table.stage(rows, f"{folder}/restored")
+    whole = table.read().where(~F.col("data_capture_date").isin(touched)).unionByName(restored)
+    parsed = pages.parse_video_pages(landing.video_pages.where(F.col("captured_at") > _instant(restore_at)))
+    parsed.write.mode("errorifexists").parquet(f"{folder}/items")
+    items = spark.read.schema(parsed.schema).parquet(f"{folder}/items")
+    known = latest_playlists(whole, items.select("video_id").distinct()).withColumn("stored", F.lit(True))
+    listed = catalog.first_playlist(views.memberships(landing, views.playlist_items(landing, positions=False, only=items)))
+    listed = listed.select("channel_id", "video_id", *[F.col(c).alias(f"listed_{c}") for c in PLAYLIST])
+    found = items.join(known, "video_id", "left").join(listed, ["channel_id", "video_id"], "left")
+    old = F.col("stored").isNotNull()
+    found = found.withColumns({c: F.when(old, F.col(c)).otherwise(F.col(f"listed_{c}")) for c in PLAYLIST})
+    batch, _ = table.stage(one_row_per_key(batches.snapshot_rows(found)), f"{folder}/batch")
+    dates = sorted({*touched, *batch_dates(batch)})
+    if dates:
+        table.change(replace=fold_newest(whole.where(F.col("data_capture_date").isin(dates)), batch), emptied=dates)
+    log.info("restored to %s and replayed: %d capture dates rewritten", restore_at, len(dates))
+    return table.read()
+
+
+def reattribute_playlists(landing: Landing, table_path: str, staging_root: str | None = None) -> DataFrame:
+    """Give every stored row the first playlist of its channel that lists the video now.
+
+    Videos that no playlist lists keep what is stored.  Only capture dates with
+    rows that change are written, and nothing if there are none.
+    """
+    table = SnapshotTable(landing.spark, table_path)
+    folder = _run_folder(landing.spark, staging_root, "playlists", None)
+    first = catalog.first_playlist(views.memberships(landing, views.playlist_items(landing, positions=False)))
+    first = first.select("channel_id", "video_id", F.struct(*PLAYLIST).alias("listed"))
+    first.write.mode("errorifexists").parquet(f"{folder}/first")
+    first = landing.spark.read.schema(first.schema).parquet(f"{folder}/first")
+    stale = ~F.struct(*PLAYLIST).eqNullSafe(F.col("listed"))
+    dates = batch_dates(table.read().join(first, ["channel_id", "video_id"]).where(stale))
     if dates:
-        stored = stored_snapshots(landing.spark, landing.snapshot_export_path).where(F.col("data_capture_date").isin(dates))
-        rows = undo_changes(stored, later).withColumn("published_at", parse_instant("published_at", "published_at"))
+        rows = table.read_dates(dates, marked=True).join(first, ["channel_id", "video_id"], "left")
+        listed = F.col("listed").isNotNull()
+        rows = rows.withColumns({c: F.when(listed, F.col(f"listed.{c}")).otherwise(F.col(c)) for c in PLAYLIST})
         table.change(replace=rows, emptied=dates)
-    log.info("restored to %s: %d capture dates rewritten", moment, len(dates))
+    log.info("playlists: %d capture dates rewritten", len(dates))
     return table.read()
 
 
