@@ -18,8 +18,7 @@ def test_views_at_age_count_utc_dates(spark):
     late = dt.datetime(2024, 5, 31, 23, 59)
     rows = snapshots(spark, [snapshot_row(day=1, views=10, published=late), snapshot_row(day=7, views=70, published=late),
                              snapshot_row(day=28, views=280, published=late), snapshot_row(day=29, views=290, published=late)])
-    latest = rows.where("view_count = 290")
-    got = metrics.views_at_age(rows, latest).first()
+    got = metrics.views_at_age(rows).first()
     assert (got["views_day_1"], got["views_day_7"], got["views_day_28"]) == (10, 70, 280)
 
 
