@@ -86,7 +86,7 @@ def first_week_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_slots(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Slots in India's time, where the channels' viewers are."""
+    """Slots in local time at UTC+05:30, all year."""
     ranking = metrics.first_week_ranking(metrics.views_at_age(dedupe_daily(spark, data_dir)))
     return metrics.publish_slots(ranking, offset_minutes=330)
 
