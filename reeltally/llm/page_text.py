@@ -1,18 +1,21 @@
 """Main text of web pages, found with the template that pages of a host share.
 
-Tags and text blocks that occur on the same pages of a host, equally often,
-form an equivalence class.  A text block whose class also holds the element
-around it belongs to the template, such as a notice that comes with its box.
-What is left in the template's slots is the content, and the roles of the
-elements around a slot tell the article from menus, adverts and the like.
+Elements and text blocks that stand on the same pages of a host, equally often,
+form an equivalence class.  A class that holds an element belongs to the
+template, and so do its texts: a line that comes once with every page, or a
+notice that comes whenever its box does.  Classes nest as their elements do,
+and what remains between them are the template's slots.  The roles of the
+elements around a slot then tell the article from menus, adverts and the like.
 """
 
 from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import blake2b
 from typing import NamedTuple
 
 import numpy as np
@@ -23,9 +26,9 @@ from pyspark.sql import functions as F
 from reeltally.llm.stash import stash
 from reeltally.llm.url_filter import url_host
 
-# A template text stands on at least so many pages, and on this share of the host's.
-MIN_PAGES = 3
-MIN_SHARE = 0.1
+# A class counts as template from this many pages of different content on.  On fewer, a line that
+# many articles quote could stand on every page by chance.
+MIN_PAGES = 10
 
 _MARKUP = re.compile(
     r"""(?isx)
@@ -58,8 +61,12 @@ _CHROME_ROLES = frozenset(
 )
 
 
+# A header named after one of these holds the title of an article, not that of the site.
+_CONTENT_ROLES = frozenset("article content entry post story".split())
+
+
 class Block(NamedTuple):
-    path: str  # elements around the text, outermost first
+    path: int  # code of the elements around the text
     text: str
     chrome: bool
     article: bool
@@ -67,28 +74,40 @@ class Block(NamedTuple):
 
 @lru_cache(10_000)
 def _is_chrome(tag: str, attributes: str) -> bool:
-    if tag in _CHROME:
-        return True
     # Classes of the whole page say what it has, not what it is.
     if tag in ("html", "body", "main"):
         return False
-    names = " ".join(filter(None, (x for found in _ROLE.findall(attributes) for x in found))).lower()
-    return any(word in _CHROME_ROLES for word in re.split(r"[^a-z]+", names))
+    named = [set(re.split(r"[^a-z]+", name)) for name in _names(attributes).split()]
+    if any(words & _CONTENT_ROLES and words & _CHROME_ROLES == {"header"} for words in named):
+        return False
+    return tag in _CHROME or any(words & _CHROME_ROLES for words in named)
+
+
+def _names(attributes: str) -> str:
+    return " ".join(filter(None, (x for found in _ROLE.findall(attributes) for x in found))).lower()
+
+
+def _hash(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
 
 
-def blocks(page: str | None, articles: bool = True) -> list[Block]:
-    """Text blocks of a page in order; white space is single, character references are decoded.
+@lru_cache(100_000)
+def _element_code(within: int | str, tag: str) -> int:
+    return _hash(f"{within} {tag}")
 
-    Without ``articles``, text inside articles is passed over.
+
+def read_page(page: str | None) -> tuple[list[Block], Counter[int]]:
+    """Text blocks of a page in order, and how often each kind of element occurs.
+
+    White space in blocks is single, character references are decoded.  An
+    element counts once by its place among others and once by its names.
     """
     found: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = [("", "", False, False)]
+    elements = Counter([0])
+    stack: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]
     pieces: list[str] = []
 
     def close_block() -> None:
-        if stack[-1][3] and not articles:
-            pieces.clear()
-            return
         text = " ".join(html.unescape("".join(pieces)).split())
         pieces.clear()
         if text:
@@ -116,81 +135,80 @@ def blocks(page: str | None, articles: bool = True) -> list[Block]:
             # An article keeps its own heading; elsewhere a header holds the site's.
             if tag == "header" and article:
                 role = False
-            stack.append((tag, f"{path}/{tag}", chrome or role, article or tag in _ARTICLE))
+            path = _element_code(path, tag)
+            elements[path] += 1
+            if names := _names(attributes):
+                elements[_element_code(names, tag)] += 1
+            stack.append((tag, path, chrome or role, article or tag in _ARTICLE))
     pieces.append(page[at:])
     close_block()
-    return found
+    return found, elements
 
 
-def _code(values: list[str]) -> np.ndarray:
-    return pd.util.hash_array(np.array(values, object), categorize=False)
+def _text_codes(found: list[Block]) -> list[int]:
+    """A hash of place and text of every block."""
+    return pd.util.hash_array(np.array([f"{b.path} {b.text}" for b in found], object), categorize=False).view(np.int64).tolist()
 
 
 def _tokens(pages: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Elements and text blocks outside articles, each with its part of the occurrence vector."""
+    """Text blocks and elements of every page with their numbers, texts first, and a hash of what may be content."""
     for batch in pages:
         rows = []
-        for host, page_id, page in zip(batch.host, batch.page_id, batch.html):
-            for block in blocks(page, articles=False):
-                rows.append((host, page_id, block.path, block.path + "\n" + block.text))
-        if not rows:
-            continue
-        found = pd.DataFrame(rows, columns=["host", "page_id", "path", "text"])
-        found["parent"], found["token"] = _code(found.path.tolist()), _code(found.text.tolist())
-        texts = found.groupby(["host", "page_id", "parent", "token"]).size().rename("times").reset_index()
-        around = texts.groupby(["host", "page_id", "parent"]).times.max().reset_index().assign(token=lambda x: x.parent)
-        both = pd.concat([texts, around], ignore_index=True)
-        # Vectors are compared by the sum of a hash over (page, times).
-        page = pd.util.hash_array(both.page_id.to_numpy(np.int64)) * np.uint64(0x9E3779B97F4A7C15)
-        both["vector"] = pd.util.hash_array(page + both.times.to_numpy(np.uint64)) >> np.uint64(24)
-        totals = both.groupby(["host", "parent", "token"]).agg(n=("page_id", "size"), vector=("vector", "sum")).reset_index()
-        for name in ("parent", "token", "vector"):
-            totals[name] = totals[name].to_numpy(np.uint64).view(np.int64)
-        yield totals
+        for host, body, page in zip(batch.host, batch.body, batch.html):
+            found, elements = read_page(page)
+            content = _hash("\n".join(b.text for b in found if not b.chrome))
+            texts = Counter(_text_codes(found))
+            rows.append((host, body, content, len(texts), [*texts, *elements], [*texts.values(), *elements.values()]))
+        yield pd.DataFrame(rows, columns=["host", "body", "content", "texts", "tokens", "times"])
 
 
 def shared_texts(pages: DataFrame) -> DataFrame:
-    """Template texts of every host: (host, shared), hashes of path and text.
+    """Template texts of every page that has some: (host, body, shared), hashes of place and text.
 
-    ``pages`` has host, page_id and html.  A text belongs to the template if it
-    occurs on the same pages, equally often, as the element around it, on at
-    least MIN_PAGES pages and MIN_SHARE of the host's.  The share bounds the
-    length of ``shared`` by that of a page, however many pages the host has.
+    ``pages`` has host, body (a hash of the page) and html.  Pages of a host
+    with the same content count once, so copies of an article don't turn it
+    into template.
     """
-    tokens = stash(
-        pages.mapInPandas(_tokens, "host string, parent long, token long, n long, vector long")
-        .groupBy("host", "parent", "token").agg(F.sum("n").alias("n"), F.sum(F.col("vector").cast("decimal(38,0)")).alias("vector")),
+    read = stash(
+        pages.mapInPandas(_tokens, "host string, body long, content long, texts long, tokens array<long>, times array<long>"),
         "page-tokens",
     )
-    sizes = pages.groupBy("host").agg(F.count("*").alias("pages"))
-    elements = tokens.where("token = parent").select("host", "parent", "vector")
+    # Of pages with equal content the one with the smallest hash stands for all.
+    different = read.groupBy("host", "content").agg(F.min(F.struct("body", "texts", "tokens", "times")).alias("page"))
+    token = F.posexplode(F.arrays_zip("page.tokens", "page.times"))
+    # Occurrence vectors are compared by a hash over the set of (page, times).
+    vectors = (
+        different.select("host", "content", "page.texts", token.alias("at", "token"))
+        .groupBy("host", F.col("token.tokens").alias("token"), (F.col("at") < F.col("texts")).alias("is_text"))
+        .agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("content", "token.times")).alias("vector"))
+        .where(F.col("n") >= MIN_PAGES)
+    )
+    elements = vectors.where(~F.col("is_text")).select("host", "n", "vector")
+    template = stash(
+        vectors.where("is_text").join(elements, ["host", "n", "vector"], "left_semi").select("host", "token"), "page-template"
+    )
     return (
-        tokens.where(F.col("token") != F.col("parent")).where(F.col("n") >= MIN_PAGES)
-        .join(elements, ["host", "parent", "vector"])
-        .join(sizes, "host").where(F.col("n") >= MIN_SHARE * F.col("pages"))
-        .groupBy("host").agg(F.collect_set("token").alias("shared"))
+        read.where("texts > 0")
+        .select("host", "body", F.explode(F.slice("tokens", F.lit(1), F.col("texts").cast("int"))).alias("token"))
+        .join(template, ["host", "token"], "left_semi")
+        .groupBy("host", "body").agg(F.collect_set("token").alias("shared"))
     )
 
 
 def main_text(page: str | None, shared: frozenset[int] = frozenset()) -> str:
-    """Text of the article, or without one, of all slots that are neither template nor chrome."""
-    found = [b for b in blocks(page) if not b.chrome]
-    if any(b.article for b in found):
-        return " ".join(b.text for b in found if b.article)
+    """Text in the template's slots: that of the article, or without one, all that has no role around it."""
+    found = [b for b in read_page(page)[0] if not b.chrome]
     if shared and found:
-        codes = _code([b.path + "\n" + b.text for b in found]).view(np.int64)
-        found = [b for b, code in zip(found, codes.tolist()) if code not in shared]
-    return " ".join(b.text for b in found)
+        found = [b for b, code in zip(found, _text_codes(found)) if code not in shared]
+    return " ".join(b.text for b in found if b.article) or " ".join(b.text for b in found)
 
 
 def _extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        known: dict[str, frozenset[int]] = {}
-        texts = []
-        for host, shared, page in zip(batch.host, batch.shared, batch.html):
-            if host not in known:
-                known[host] = frozenset(() if shared is None else map(int, shared))
-            texts.append(main_text(page, known[host]))
+        texts = [
+            main_text(page, frozenset(() if shared is None else map(int, shared)))
+            for shared, page in zip(batch.shared, batch.html)
+        ]
         yield pd.DataFrame({"page_id": batch.page_id, "url": batch.url, "text": texts})
 
 
@@ -200,8 +218,10 @@ def extract_pages(pages: DataFrame) -> DataFrame:
     Blocks are joined by one space in page order.  A null page has an empty
     text.  Pages without a host, null urls among them, share one template.
     """
-    hosted = pages.select("page_id", "url", "html", url_host(F.col("url")).alias("host"))
-    templates = stash(shared_texts(hosted.select("host", "page_id", "html")), "page-templates")
-    return hosted.join(templates, "host", "left").select("page_id", "url", "html", "host", "shared").mapInPandas(
+    hosted = pages.select(
+        "page_id", "url", "html", url_host(F.col("url")).alias("host"), F.xxhash64("html").alias("body")
+    )
+    shared = stash(shared_texts(hosted.select("host", "body", "html")), "page-shared")
+    return hosted.join(shared, ["host", "body"], "left").select("page_id", "url", "html", "shared").mapInPandas(
         _extract, "page_id long, url string, text string"
     )
