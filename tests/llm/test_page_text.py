@@ -41,7 +41,7 @@ def test_template_decides_inside_articles_on_hosts_of_any_size(spark, n):
     page = "<body><div class=entry-header><h1>Title {0}</h1></div><article><p>story {0}</p>{1}<p>end {0}</p></article>"
     plain = "<body><div class=entry-header><h1>Title {0}</h1></div><div><p>story {0}</p>{1}<p>Write to us</p></div>"
     rows = [(i, f"http://a.example/{i}", page.format(i, notice)) for i in range(n)]
-    rows += [(n + i, f"http://b.example/{i}", plain.format(i, notice if i % 3 else "")) for i in range(n)]
+    rows += [(n + i, f"http://b.example/{i}", plain.format(i, notice if i % 6 else "")) for i in range(n)]
     found = dict(extract_pages(spark.createDataFrame(rows, SCHEMA)).select("page_id", "text").collect())
     assert [found[i] for i in range(n)] == [f"story {i} end {i}" for i in range(n)]
     assert [found[n + i] for i in range(n)] == [f"Title {i} story {i}" for i in range(n)]
