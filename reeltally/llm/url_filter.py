@@ -2,32 +2,33 @@
 
 Host and path rules decide first.  Every other address is judged by two
 variable-order Markov models over characters, one learned from the addresses
-that rules allow and one from those that rules block.
+that rules allow and one from those that rules block.  The parts of an address
+that rules look at are left out of both, so the models learn what such
+addresses have in common, not the rules.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+import re
+from collections.abc import Mapping
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
+
+from reeltally.llm.stash import stash
 
 ALLOW, BLOCK = "allow", "block"
 RULES = {"net/": BLOCK, "example.net/en/": ALLOW, "example.com/de/": BLOCK, "org/fr/": ALLOW}
 
-# Characters fall into 32 symbols: 0 stands before the first character, 1 to 26
-# are letters without case, then digits, '.', '-', '/', and everything else.
-SYMBOLS = 32
-ORDER = 4
-_SYMBOL_OF = np.full(256, 31, np.int64)
-_SYMBOL_OF[0] = 0
-for _c in range(26):
-    _SYMBOL_OF[ord("a") + _c] = _SYMBOL_OF[ord("A") + _c] = 1 + _c
-_SYMBOL_OF[ord("0") : ord("9") + 1] = 27
-for _c, _symbol in ((".", 28), ("-", 29), ("/", 30)):
-    _SYMBOL_OF[ord(_c)] = _symbol
+# A character is predicted from up to ORDER - 1 characters before it.
+ORDER = 5
+# Stands before the first character of every text.
+START = "\0"
+# Log-likelihood ratios are summed as whole parts of this size, so that any order gives the same sum.
+UNIT = 1e-9
 
 SCORE_BINS = 400
 SCORE_RANGE = 4.0
@@ -58,85 +59,80 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return found
 
 
-def _grams(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of all ORDER-grams that end in a character, and the row of each."""
-    gap = "\0" * (ORDER - 1)
-    joined = gap + gap.join(t.replace("\0", " ") for t in texts)
-    codes = _SYMBOL_OF[np.frombuffer(joined.encode(), np.uint8)]
-    grams = np.zeros(len(codes) - ORDER + 1, np.int64)
-    for i in range(ORDER):
-        grams = grams * SYMBOLS + codes[i : len(codes) - ORDER + 1 + i]
-    ends = codes[ORDER - 1 :]
-    # Every text is preceded by one gap, so gaps seen so far number the row.
-    row = np.cumsum(codes == 0)[ORDER - 1 :] // (ORDER - 1) - 1
-    return grams[ends > 0], row[ends > 0]
-
-
-def _count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        for verdict, texts in batch.groupby("verdict").text:
-            grams, n = np.unique(_grams(texts)[0], return_counts=True)
-            yield pd.DataFrame({"verdict": verdict, "gram": grams, "n": n})
-
+def unruled_part(url: Column, rules: Mapping[str, str]) -> Column:
+    """The address without its scheme and what rules look at; empty for null.
 
-def _log_probabilities(grams: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """ln P(last symbol | symbols before) for every gram, backing off to shorter contexts.
-
-    Each context trusts its own counts in proportion to how often it was seen
-    against how many different symbols followed it, and the next shorter
-    context for the rest.
+    The host loses its last label and those before it that rule hosts consist
+    of, the path a start that a rule names.  Query and fragment stay.
     """
-    counts = np.bincount(grams, n, SYMBOLS**ORDER)
-    p = np.full(SYMBOLS, 1 / (SYMBOLS - 1))
-    for order in range(1, ORDER + 1):
-        seen = counts.reshape(-1, SYMBOLS**order).sum(0).reshape(-1, SYMBOLS)
-        total, kinds = seen.sum(1, keepdims=True), (seen > 0).sum(1, keepdims=True)
-        shorter = np.tile(p.reshape(-1, SYMBOLS), (len(seen) // (p.size // SYMBOLS), 1))
-        p = (seen + np.maximum(kinds, 1) * shorter) / (total + np.maximum(kinds, 1))
-    return np.log(p).ravel()
-
-
-def learn_ratio(labelled: DataFrame) -> np.ndarray:
-    """ln P(allowed) - ln P(blocked) of every gram, from (text, verdict) rows.
-
-    Counts cover all rows.  The table has SYMBOLS ** ORDER entries (4 MB)
-    whatever the input, so it can go to every task.
+    labels = sorted({label for rule in rules for label in rule.partition("/")[0].split(".")})
+    starts = sorted({path for rule in rules if (path := rule.partition("/")[2])}, key=lambda p: (-len(p), p))
+    either = lambda words: "|".join(map(re.escape, words)) or "(?!)"
+    host = F.regexp_replace(url_host(url), rf"(?:^|\.)(?:(?:{either(labels)})\.)*[^.]*$", "")
+    after = F.regexp_extract(url, r"(?s)^.*?://[^/?#]*(.*)$", 1)
+    rest = F.concat(host, F.regexp_replace(after, f"^/(?:{either(starts)})", "/"))
+    return F.coalesce(F.when(url.contains("://"), rest).otherwise(url), F.lit(""))
+
+
+@F.pandas_udf(ArrayType(StringType()))
+def _grams(texts: pd.Series) -> pd.Series:
+    """For every character of a text, the ORDER characters that end in it."""
+    padded = (START * (ORDER - 1) + text for text in texts)  # pandas itself would lose the zeros
+    return pd.Series([[t[i : i + ORDER] for i in range(len(t) - ORDER + 1)] for t in padded], dtype=object)
+
+
+def learn_ratio(texts: DataFrame) -> DataFrame:
+    """ln P(allowed) - ln P(blocked) of the last character of every gram: (gram, ratio), in UNITs.
+
+    ``texts`` has text, allowed and blocked, the numbers of addresses of both
+    kinds with that text.  The result has one row per gram of any text, with or
+    without a verdict, and grows with them.  Each context trusts its own counts
+    in proportion to how often it was seen against how many different
+    characters followed it, and the next shorter context for the rest.
     """
-    counts = (
-        labelled.mapInPandas(_count, "verdict string, gram long, n long")
-        .groupBy("verdict", "gram").agg(F.sum("n").alias("n")).toPandas()
+    sides = ("allowed", "blocked")
+    sums = [F.sum(side).alias(side) for side in sides]
+    longest = texts.select(F.explode(_grams("text")).alias("gram"), *sides).groupBy("gram").agg(*sums)
+    ends = F.explode(F.transform(F.sequence(F.lit(1), F.lit(ORDER)), lambda n: F.substring("gram", -n, n)))
+    counts = stash(
+        longest.select(ends.alias("gram"), *sides).groupBy("gram").agg(*sums).withColumn("length", F.length("gram")), "url-grams"
+    )
+    # Nothing known, any character that occurs is as likely as another.
+    p = counts.where("length = 1").agg(*[(1 / F.count("*")).alias(f"p_{side}") for side in sides]).withColumn("ending", F.lit(""))
+    for length in range(1, ORDER + 1):
+        context = Window.partitionBy(F.substring("gram", 1, length - 1))
+        found = counts.where(F.col("length") == length).withColumn("ending", F.substring("gram", -length + 1, length - 1) if length > 1 else F.lit(""))
+        for side in sides:
+            found = found.withColumn(f"n_{side}", F.sum(side).over(context)).withColumn(
+                f"kinds_{side}", F.greatest(F.count_if(F.col(side) > 0).over(context), F.lit(1))
+            )
+        smoothed = [
+            ((F.col(side) + F.col(f"kinds_{side}") * F.col(f"p_{side}")) / (F.col(f"n_{side}") + F.col(f"kinds_{side}"))).alias(f"p_{side}")
+            for side in sides
+        ]
+        p = found.join(p, "ending").select(F.col("gram").alias("ending"), *smoothed)
+    return p.select(
+        F.col("ending").alias("gram"), F.round((F.ln("p_allowed") - F.ln("p_blocked")) / UNIT).cast("long").alias("ratio")
     )
-    sides = []
-    for verdict in (ALLOW, BLOCK):
-        side = counts[counts.verdict == verdict]
-        sides.append(_log_probabilities(side.gram.to_numpy(np.int64), side.n.to_numpy(float)))
-    if counts.verdict.nunique() < 2:
-        return np.zeros(SYMBOLS**ORDER, np.float32)
-    return (sides[0] - sides[1]).astype(np.float32)
-
-
-def mean_ratio(text: Column, ratio: np.ndarray) -> Column:
-    """Log-likelihood ratio per character; 0 for an empty text."""
 
-    @F.pandas_udf("double")
-    def score(texts: pd.Series) -> pd.Series:
-        grams, row = _grams(texts)
-        total = np.bincount(row, ratio[grams], len(texts))
-        return pd.Series(total / np.maximum(np.bincount(row, minlength=len(texts)), 1))
 
-    return score(text)
+def mean_ratio(texts: DataFrame, ratio: DataFrame) -> DataFrame:
+    """Log-likelihood ratio per character of every (id, text) that is not empty: (id, score)."""
+    return (
+        texts.select("id", F.explode(_grams("text")).alias("gram")).join(ratio, "gram")
+        .groupBy("id").agg((F.sum("ratio") / F.count("*") * UNIT).alias("score"))
+    )
 
 
 def _threshold(scored: DataFrame) -> float:
     """The score that best separates the addresses that rules decide, both sides weighing the same."""
     width = 2 * SCORE_RANGE / SCORE_BINS
     part = F.least(F.greatest(F.floor((F.col("score") + SCORE_RANGE) / width), F.lit(0)), F.lit(SCORE_BINS - 1))
-    found = scored.groupBy("verdict", part.alias("part")).count().toPandas()
+    found = scored.groupBy(part.alias("part")).agg(F.sum("allowed").alias(ALLOW), F.sum("blocked").alias(BLOCK)).toPandas()
     sides = {}
     for verdict in (ALLOW, BLOCK):
-        side = found[found.verdict == verdict]
-        n = np.bincount(side.part.to_numpy(np.int64), side["count"].to_numpy(float), SCORE_BINS)
-        sides[verdict] = np.concatenate([[0], np.cumsum(n)]) / max(n.sum(), 1)
+        n = np.bincount(found.part.to_numpy(np.int64), found[verdict].to_numpy(float), SCORE_BINS)
+        sides[verdict] = np.concatenate([[0], np.cumsum(n)]) / n.sum()
     right = sides[BLOCK] - sides[ALLOW]
     best = np.flatnonzero(right >= right.max() - 1e-12)
     return float(best[len(best) // 2] * width - SCORE_RANGE) if right.max() > 0 else 0.0
@@ -146,23 +142,38 @@ def judge_urls(pages: DataFrame, rules: Mapping[str, str] = RULES) -> DataFrame:
     """Verdict on the ``url`` of every row of ``pages``, which also needs page_id.
 
     Returns page_id, host, path, rule, verdict and score.  A null url, or one
-    without ``://``, has an empty host and path, score 0, and is judged like
-    any other.  Without addresses of both verdicts among the rules' there is
-    nothing to learn from, and every address that no rule holds for is allowed.
+    without ``://``, has an empty host and path and is judged like any other;
+    where rules leave nothing of an address to judge, its score is 0.  Without
+    addresses of both verdicts among the rules' there is nothing to learn from,
+    and every address that no rule holds for is allowed.
     """
     verdict = F.lit(None).cast("string")
     for rule, said in rules.items():
         verdict = F.when(F.col("rule") == rule, F.lit(said)).otherwise(verdict)
     parsed = (
-        pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
+        pages.select(
+            "page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"),
+            unruled_part(F.col("url"), rules).alias("text"),
+        )
         .withColumn("rule", matching_rule(F.col("host"), F.col("path"), rules))
         .withColumn("verdict", verdict)
-        .withColumn("text", F.concat("host", "path"))
     )
-    labelled = parsed.where(F.col("verdict").isNotNull()).select("text", "verdict")
-    ratio = learn_ratio(labelled)
-    limit = _threshold(labelled.withColumn("score", mean_ratio(F.col("text"), ratio)))
-    judged = F.when(F.col("score") >= limit, F.lit(ALLOW)).otherwise(F.lit(BLOCK))
-    return parsed.withColumn("score", mean_ratio(F.col("text"), ratio)).select(
+    texts = stash(
+        parsed.groupBy("text").agg(
+            F.count_if(F.col("verdict") == ALLOW).alias("allowed"), F.count_if(F.col("verdict") == BLOCK).alias("blocked")
+        ).withColumn("id", F.monotonically_increasing_id()),
+        "url-texts",
+    )
+    scored = stash(
+        texts.join(mean_ratio(texts, learn_ratio(texts)), "id", "left").select(
+            "text", "allowed", "blocked", F.coalesce("score", F.lit(0.0)).alias("score")
+        ),
+        "url-scores",
+    )
+    both = scored.agg(F.sum("allowed") > 0, F.sum("blocked") > 0).first()
+    judged = F.lit(ALLOW)
+    if all(both):
+        judged = F.when(F.col("score") >= _threshold(scored), judged).otherwise(F.lit(BLOCK))
+    return parsed.join(scored.select("text", "score"), "text").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", judged).alias("verdict"), "score"
     )
