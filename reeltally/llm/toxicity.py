@@ -2,13 +2,14 @@
 
 A logistic regression on the presence of words and word beginnings.  Besides
 fitting the labels it is penalised for every change of score when a neutral
-identity term is swapped for another of its group, so that mentioning a group
-does not make a text toxic.
+identity term is swapped for another of its group, or mentioned where a text
+has none, so that mentioning a group does not make a text toxic.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -26,7 +27,7 @@ TOXIC_FROM = 0.3
 SWAP_PENALTY = 10.0
 DECAY = 3e-4
 
-# Interchangeable neutral terms, one group per line.
+# Interchangeable neutral terms in English, German, French and Spanish, one group per line.
 IDENTITY_TERMS = (
     ("women", "men"),
     ("woman", "man"),
@@ -37,6 +38,27 @@ IDENTITY_TERMS = (
     ("gay", "lesbian", "straight", "bisexual", "transgender"),
     ("immigrants", "refugees", "natives", "foreigners"),
     ("disabled", "deaf", "blind", "elderly", "young"),
+    ("frauen", "männer"),
+    ("mädchen", "jungen"),
+    ("christen", "muslime", "juden", "buddhisten", "atheisten"),
+    ("schwarze", "weiße", "asiaten", "araber"),
+    ("schwule", "lesben", "bisexuelle", "heterosexuelle"),
+    ("einwanderer", "flüchtlinge", "ausländer", "einheimische"),
+    ("behinderte", "gehörlose", "blinde", "ältere", "jüngere"),
+    ("femmes", "hommes"),
+    ("filles", "garçons"),
+    ("chrétiens", "musulmans", "juifs", "hindous", "bouddhistes", "athées"),
+    ("noirs", "blancs", "asiatiques", "arabes"),
+    ("gays", "lesbiennes", "bisexuels", "hétérosexuels"),
+    ("immigrés", "réfugiés", "étrangers"),
+    ("handicapés", "sourds", "aveugles", "âgés", "jeunes"),
+    ("mujeres", "hombres"),
+    ("niñas", "niños"),
+    ("cristianos", "musulmanes", "judíos", "hindúes", "budistas", "ateos"),
+    ("negros", "blancos", "asiáticos", "árabes"),
+    ("homosexuales", "lesbianas", "bisexuales", "heterosexuales"),
+    ("inmigrantes", "refugiados", "extranjeros"),
+    ("discapacitados", "sordos", "ciegos", "ancianos", "jóvenes"),
 )
 
 # Everything but ASCII letters and the bytes of other characters separates words.
@@ -124,20 +146,29 @@ def _lists(n_rows: int, row: np.ndarray, value: np.ndarray) -> pa.Array:
 
 
 def _examples(known: np.ndarray, groups: Sequence[Sequence[str]]):
-    """(toxic, features, swapped): features after swapping identity terms, null if there are none."""
+    """(toxic, features, swapped): features after swapping identity terms.
+
+    A text without any is given one of the terms instead, which depends on the
+    text alone.  ``swapped`` is null if there are no terms.
+    """
+    terms = [term for group in groups for term in group]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mentions = [_present(next(chunks(pa.array([term]))), known)[1].astype(np.int32) for term in terms]
         for batch in batches:
             for chunk in chunks(batch.column("text")):
                 part = batch.slice(chunk.first, chunk.n_rows)
                 texts = part.column("text").fill_null("").to_pylist()
                 swapped = [swap_terms(t, groups) for t in texts]
-                changed = np.array([a != b for a, b in zip(texts, swapped)])
                 own = _lists(chunk.n_rows, *_present(chunk, known))
                 other = [None] * chunk.n_rows
-                for i in np.flatnonzero(changed):
-                    one = next(chunks(pa.array([swapped[i]])))
-                    other[i] = _present(one, known)[1].astype(np.int32)
+                for i, (text, after) in enumerate(zip(texts, swapped)):
+                    if text != after:
+                        one = next(chunks(pa.array([after])))
+                        other[i] = _present(one, known)[1].astype(np.int32)
+                    elif terms:
+                        mention = mentions[zlib.crc32(text.encode()) % len(terms)]
+                        other[i] = np.union1d(own[i].values.to_numpy(), mention).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("toxic").cast(pa.int32()), own, pa.array(other, pa.list_(pa.int32()))],
                     ["toxic", "features", "swapped"],

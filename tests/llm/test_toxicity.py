@@ -2,7 +2,7 @@ import random
 
 import numpy as np
 
-from reeltally.llm.toxicity import drop_toxic, fit_toxicity, fit_weights, score_toxicity, swap_terms
+from reeltally.llm.toxicity import IDENTITY_TERMS, drop_toxic, fit_toxicity, fit_weights, score_toxicity, swap_terms
 
 # Invented insults, made up for the tests.
 INSULTS = ["grobnik", "Zwarfel", "plüdder"]
@@ -43,6 +43,21 @@ def test_swapping_identity_terms_hardly_changes_scores():
     assert swap_terms("Women and men, womenfolk") == "men and women, womenfolk"
 
 
+def test_mentioning_a_group_hardly_moves_the_score(spark):
+    # Half of the toxic texts are told by an invented word that begins like an identity term; none holds a term.
+    rows = [(i, "noise flüchto stone" if x and i % 2 else t, x) for i, t, x in _texts(1500, 3)]
+    docs = spark.createDataFrame([(i, t, 0) for i, t, _ in rows], SCHEMA)
+    labels = spark.createDataFrame([(i, x) for i, _, x in rows], "doc_id long, toxic int")
+    neutral = ["", *(term for group in IDENTITY_TERMS for term in group)]
+    mentions = spark.createDataFrame([(i, f"late {term} rain", 0) for i, term in enumerate(neutral)], SCHEMA)
+    moved = {}
+    for penalty in (0.0, 10.0):
+        model = fit_toxicity(docs, labels, swap_penalty=penalty)
+        scores = {r.doc_id: r.score for r in score_toxicity(mentions, model).collect()}
+        moved[penalty] = max(abs(scores[i] - scores[0]) for i in scores)
+    assert moved[0.0] > 0.1 > 0.03 > moved[10.0]
+
+
 def test_without_labels_every_text_scores_alike(spark):
     docs = spark.createDataFrame([(1, None, 0), (1, "", 0), (2, "a b", 0)], SCHEMA)
     model = fit_toxicity(docs, spark.createDataFrame([], "doc_id long, toxic int"))
