@@ -4,6 +4,8 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.changes import undo_changes
 from reeltally.operators.merge import fold_newest
+from reeltally.plans.jobs import compacted
+from reeltally.plans.table import SnapshotTable
 from tests.helpers import snapshot_row, snapshots
 
 
@@ -22,3 +24,11 @@ def test_restoring_and_folding_shuffle_once(spark):
     assert shuffles(undo_changes(stored, stored.withColumn("change", F.lit("added")))) == 1
     assert undo_changes(stored, changes).count() == 85
     assert shuffles(fold_newest(stored, stored_rows(spark))) == 1
+
+
+def test_compacting_shuffles_once(spark, scratch):
+    table = SnapshotTable(spark, f"{scratch}/t")
+    table.change(append=stored_rows(spark))
+    rows = compacted(table)
+    assert shuffles(rows) == 1
+    assert rows.count() == 60
