@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from reeltally.operators.changes import undo_changes
 from reeltally.operators.merge import fold_newest
-from reeltally.plans.jobs import compacted
+from reeltally.plans.jobs import compacted, with_listed
 from reeltally.plans.table import SnapshotTable
 from tests.helpers import snapshot_row, snapshots
 
@@ -32,3 +32,14 @@ def test_compacting_shuffles_once(spark, scratch):
     rows = compacted(table)
     assert shuffles(rows) == 1
     assert rows.count() == 60
+
+
+def test_correcting_playlists_shuffles_once(spark):
+    stored = stored_rows(spark)
+    wrong = stored.where("video_id = 'v1'").select(
+        "data_capture_date", "video_id", "channel_id", F.struct(F.lit("p").alias("playlist_id"), F.lit("n").alias("playlist_name")).alias("listed")
+    )
+    rows = with_listed(stored, wrong)
+    assert shuffles(rows) == 1
+    assert rows.count() == 90
+    assert rows.where("playlist_id = 'p' and playlist_name = 'n'").count() == stored.where("video_id = 'v1'").count()
