@@ -18,6 +18,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from reeltally.llm.stash import stash
+
 MARK = "▁"  # stands for a space inside pieces
 NORMAL, BYTE, CONTROL, UNKNOWN = range(4)
 UNKNOWN_TEXT = " ⁇ "
@@ -263,7 +265,9 @@ def _runs(sizes: list[int], limit: int) -> Iterator[slice]:
 def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
     """Token ids of every whole text: (doc_id, ids), one row per row of ``docs`` (doc_id, text).
 
-    No begin or end ids are added.  A null or empty text has no ids.
+    No begin or end ids are added.  A null or empty text has no ids.  The ids are
+    written once: otherwise a Python step on them, such as decoding, would run
+    next to this one, with twice as many Python processes in memory.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -277,7 +281,7 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
                     {"doc_id": batch.column("doc_id")[rows], "ids": pa.ListArray.from_arrays(offsets, ids)}
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>")
+    return stash(docs.select("doc_id", "text").mapInArrow(run, "doc_id long, ids array<int>"), "piece-ids", compression="zstd")
 
 
 def decode_documents(tokens: DataFrame, model: PieceModel) -> DataFrame:

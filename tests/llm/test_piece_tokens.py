@@ -33,6 +33,13 @@ def test_ids_and_texts_equal_the_library(spark, path):
     assert encode_documents(docs.limit(0), model).count() == 0
 
 
+def test_decoding_does_not_run_beside_encoding(spark, path):
+    model = PieceModel.load(path)
+    docs = spark.createDataFrame([(1, "two words")], "doc_id long, text string")
+    plan = decode_documents(encode_documents(docs, model), model)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInArrow") == 1
+
+
 # Made up: a million characters without a space.
 UNBROKEN = {
     "base64": "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", "digits": "0123456789",
